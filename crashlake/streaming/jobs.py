@@ -10,6 +10,7 @@ landed, in order, and stop; scheduling them again picks up new files.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,6 +35,8 @@ from crashlake.plans.accident_lake import (
 from crashlake.plans.audits import validation_reasons
 from crashlake.sources.files import table_path
 
+EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+
 
 def landing_stream(
     spark: SparkSession,
@@ -235,14 +238,21 @@ def stream_watermarked_hourly_counts(
     not counted.
     """
     landed = landing_stream(spark, landing_dir, files_per_trigger)
-    events = landed.select("state", typed_columns()["datetime"].alias("event_time")).where(
+    # Watermarks need an instant: read the zone-free wall clock as UTC, so
+    # hours stay local hours whatever the session time zone.
+    wall_micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ), typed_columns()["datetime"])
+    events = landed.select("state", F.timestamp_micros(wall_micros).alias("event_time")).where(
         F.col("event_time").isNotNull()
     )
+
+    def local(c: str) -> F.Column:
+        return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(c)), F.lit(EPOCH_NTZ))
+
     hourly = (
         events.withWatermark("event_time", lateness)
         .groupBy("state", F.window("event_time", "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("records"))
-        .select("state", F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"), "records")
+        .select("state", local("hour.start").alias("hour_start"), local("hour.end").alias("hour_end"), "records")
     )
     _run(
         hourly.writeStream.format("parquet")
