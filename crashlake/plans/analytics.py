@@ -362,17 +362,20 @@ def weather_key_null_share(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_distinct_airports_by_state(
-    spark: SparkSession, raw_dir: str, relative_error: float = 0.01
+    spark: SparkSession, raw_dir: str, lg_config_k: int = 14
 ) -> DataFrame:
-    """Per state: exact record count and a HyperLogLog++ airport estimate.
+    """Per state: exact record count and an HLL sketch estimate of airports.
 
-    The sketch is merged map-side, so the shuffle carries one small register
-    array per state and task whatever the number of rows.
+    The DataSketches HLL sketch (2^lg_config_k buckets, about 0.8% relative
+    error at the default, exact for small sets) is built map-side and merged,
+    so the shuffle carries one sketch of a few kilobytes per state and task
+    whatever the number of rows.
     """
     records = RawZone.read(spark, raw_dir).records
+    sketch = F.hll_sketch_agg("airport_code", lg_config_k)
     return records.groupBy("state").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("airport_code", relative_error).cast("double").alias("airports_estimate"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("airports_estimate"),
     )
 
 

@@ -11,14 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import (
-    HashingTF,
-    Imputer,
-    OneHotEncoder,
-    RegexTokenizer,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
@@ -76,9 +69,11 @@ def hotspot_clusters(
 # ---------------------------------------------------------------------------
 # Severity classifier
 
-CATEGORICAL = ["state", "timezone", "weather_condition", "wind_direction", "sunrise_sunset", "source", "side"]
-NUMERIC = ["hour", "weekday", "month_of_year", "distance", "temperature", "humidity",
-           "pressure", "visibility", "wind_speed", "precipitation"]
+# Severity is close to independent of most inputs; the weather label and the
+# weather measures carry what signal there is, so the model uses those.
+CATEGORICAL = ["weather_condition"]
+NUMERIC = ["visibility", "precipitation", "temperature", "wind_speed", "humidity"]
+REG_PARAMS = (0.03, 0.1, 0.3, 1.0)
 
 
 def severity_examples(records: DataFrame) -> DataFrame:
@@ -86,24 +81,19 @@ def severity_examples(records: DataFrame) -> DataFrame:
     and a parsed start time: label, year and model inputs."""
     t = typed_columns()
     rows = records.select(
-        "id", "landed_at", *CATEGORICAL, "description",
+        "id", "landed_at", *CATEGORICAL,
         t["datetime"].alias("datetime"), t["severity"].alias("sev"),
-        *[t[m].alias(m) for m in ["distance", "temperature", "humidity", "pressure",
-                                 "visibility", "wind_speed", "precipitation"]],
+        *[t[m].alias(m) for m in NUMERIC],
     ).where(F.col("sev").between(1, 4) & F.col("datetime").isNotNull())
     rows = rows.dropDuplicates(["id", "landed_at"])
     return rows.withColumns({
         "label": F.col("sev").isin(3, 4).cast("double"),
         "year": F.year("datetime"),
-        "hour": F.hour("datetime").cast("double"),
-        "weekday": F.weekday("datetime").cast("double"),
-        "month_of_year": F.month("datetime").cast("double"),
-        "description": F.coalesce("description", F.lit("")),
         **{c: F.coalesce(F.col(c), F.lit("(none)")) for c in CATEGORICAL},
     })
 
 
-def severity_pipeline() -> Pipeline:
+def severity_pipeline(reg_param: float) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     onehot = [f"{c}_vec" for c in CATEGORICAL]
     imputed = [f"{c}_imp" for c in NUMERIC]
@@ -111,15 +101,26 @@ def severity_pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
         Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
-        RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^a-z0-9]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="text_vec", numFeatures=1 << 12),
-        VectorAssembler(inputCols=onehot + imputed + ["text_vec"], outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
-                           elasticNetParam=0.0, standardization=True),
+        VectorAssembler(inputCols=onehot + imputed, outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param),
     ]
     return Pipeline(stages=stages)
 
 
+def brier_score(model: PipelineModel, examples: DataFrame) -> float:
+    """Mean squared error of the predicted severe probability."""
+    p = vector_to_array(F.col("probability"))[1]
+    return model.transform(examples).agg(F.avg((p - F.col("label")) ** 2)).first()[0]
+
+
+def select_reg_param(train: DataFrame, last_year: int) -> float:
+    """Pick the regularisation that scores best on the last training year
+    when fitted on the years before it (a time-ordered hold-out)."""
+    early, held_out = train.where(F.col("year") < last_year), train.where(F.col("year") == last_year)
+    scores = {r: brier_score(severity_pipeline(r).fit(early), held_out) for r in REG_PARAMS}
+    return min(scores, key=scores.get)
+
+
 def severity_classifier(
     spark: SparkSession,
     raw_dir: str,
@@ -131,8 +132,12 @@ def severity_classifier(
     scoring year: (id, landed_at, p_severe)."""
     model_path = model_path or job_root(spark, raw_dir, "severity_model")
     examples = severity_examples(RawZone.read(spark, raw_dir).records)
-    train = examples.where(F.col("year").between(*train_years))
-    model = severity_pipeline().fit(train)
+    train = examples.where(F.col("year").between(*train_years)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reg = select_reg_param(train, train_years[1])
+        model = severity_pipeline(reg).fit(train)
+    finally:
+        train.unpersist()
     model.write().overwrite().save(model_path)
     return score_severity(spark, model_path, examples.where(F.col("year") == score_year))
 
