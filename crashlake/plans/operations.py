@@ -215,14 +215,37 @@ def _touching(df: DataFrame, partitions: DataFrame) -> DataFrame:
     return df.join(F.broadcast(p), cond, "left_semi")
 
 
+def _partition_dir(year: int | None, month: int | None) -> str:
+    def value(v: int | None) -> str:
+        return "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
+
+    return f"year={value(year)}/month={value(month)}"
+
+
 def _rewrite_partitions(
-    spark: SparkSession, lake_root: str, staging: str, new_content: DataFrame
+    spark: SparkSession, lake_root: str, staging: str, new_content: DataFrame, touched: DataFrame
 ) -> DataFrame:
-    """Stage the new content of the touched partitions, then swap them in."""
-    if not _path_exists(spark, f"{staging}/_SUCCESS"):
-        write_partitioned(new_content.select(*FACT_COLUMNS), staging, PARTITION_COLUMNS)
-    staged = scan_parquet(spark, staging, FACT_SCHEMA).select(*FACT_COLUMNS)
-    replace_partitions(staged, lake_path(lake_root, "accidents"), PARTITION_COLUMNS)
+    """Stage the new content of the touched partitions, then swap them in.
+
+    ``touched`` lists every (year, month) whose content may change.  The
+    list (one row per month, so bounded by the calendar) is staged with the
+    rows; a touched partition left without rows is replaced by an empty data
+    file, since a dynamic overwrite only replaces partitions it writes rows
+    to.
+    """
+    rows_path, parts_path = f"{staging}/rows", f"{staging}/partitions"
+    if not _path_exists(spark, f"{rows_path}/_SUCCESS"):
+        touched.select(*PARTITION_COLUMNS).distinct().write.mode("overwrite").parquet(parts_path)
+        write_partitioned(new_content.select(*FACT_COLUMNS), rows_path, PARTITION_COLUMNS)
+    staged = scan_parquet(spark, rows_path, FACT_SCHEMA).select(*FACT_COLUMNS)
+    fact_path = lake_path(lake_root, "accidents")
+    replace_partitions(staged, fact_path, PARTITION_COLUMNS)
+    listed = {(r.year, r.month) for r in spark.read.parquet(parts_path).collect()}
+    filled = {(r.year, r.month) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
+    data_cols = [c for c in FACT_COLUMNS if c not in PARTITION_COLUMNS]
+    empty = spark.createDataFrame([], FACT_SCHEMA).select(*data_cols).coalesce(1)
+    for year, month in sorted(listed - filled, key=str):
+        empty.write.mode("overwrite").parquet(f"{fact_path}/{_partition_dir(year, month)}")
     return read_fact(spark, lake_root)
 
 
@@ -255,7 +278,7 @@ def apply_landing_batch(
     staging = lake_path(lake_root, f"_staging/{batch_tag}")
     touched = batch_fact.select(*PARTITION_COLUMNS).distinct()
     current = _touching(read_fact(spark, lake_root), touched)
-    return _rewrite_partitions(spark, lake_root, staging, current.unionByName(batch_fact))
+    return _rewrite_partitions(spark, lake_root, staging, current.unionByName(batch_fact), touched)
 
 
 def incremental_month_refresh(
@@ -293,7 +316,7 @@ def merge_latest_versions(
     touched = hit.select(*PARTITION_COLUMNS).unionByName(new_rows.select(*PARTITION_COLUMNS)).distinct()
     kept = _touching(fact, touched).join(ids, "accident_id", "left_anti")
     staging = lake_path(lake_root, f"_staging/{batch_tag}")
-    return _rewrite_partitions(spark, lake_root, staging, kept.unionByName(new_rows))
+    return _rewrite_partitions(spark, lake_root, staging, kept.unionByName(new_rows), touched)
 
 
 def upsert_accident_revisions(
