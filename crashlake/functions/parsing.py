@@ -31,22 +31,20 @@ def parse_local_timestamp(text: str | Column) -> Column:
     The value is the wall-clock time as written: no time zone is applied, so a
     time inside a daylight-saving gap is kept as is.  Fractions are truncated
     to microseconds.  Impossible dates or times ('2019-02-30', '24:00:00') and
-    any other text give NULL.
+    any other text give NULL.  One regular-expression test fixes the layout,
+    so the fields are then cut by position.
     """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, LOCAL_TIMESTAMP_PATTERN, i).cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
 
-    fraction = F.rpad(
-        F.substring(F.regexp_extract(t, LOCAL_TIMESTAMP_PATTERN, 7), 2, 6), 6, "0"
-    )
     seconds = F.concat(
-        F.regexp_extract(t, LOCAL_TIMESTAMP_PATTERN, 6), F.lit("."), fraction
+        F.substring(t, 18, 2), F.lit("."), F.rpad(F.substring(t, 21, 6), 6, "0")
     ).cast("decimal(8,6)")
     return F.when(
         t.rlike(LOCAL_TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds),
+        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds),
     )
 
 

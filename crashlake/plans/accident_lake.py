@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,7 +169,8 @@ def typed_columns(severity_source: str = "severity") -> dict[str, Column]:
     datetime / end_datetime: zone-free local timestamps (NULL when the text
     is not a valid 'yyyy-MM-dd HH:mm:ss[.fraction]'); start_date, year and
     month follow datetime; severity is the whole-number reading of the text;
-    the seven measures are decimal readings of their text.
+    the seven measures are decimal readings of their text.  For use where
+    one or two values are needed; ``with_typed_columns`` adds them all.
     """
     dt = parse_local_timestamp("start_time")
     cols = {
@@ -184,9 +186,28 @@ def typed_columns(severity_source: str = "severity") -> dict[str, Column]:
     return cols
 
 
+def with_typed_columns(df: DataFrame, severity_source: str = "severity") -> DataFrame:
+    """``df`` plus every typed column; the start time is parsed once and
+    its date parts are read from the parsed value."""
+    parsed = {
+        "datetime": parse_local_timestamp("start_time"),
+        "end_datetime": parse_local_timestamp("end_time"),
+        "severity": parse_whole_number(severity_source),
+    }
+    for name, raw in MEASURES.items():
+        parsed[name] = parse_number(raw)
+    df = df.withColumns(parsed)
+    return df.withColumns({
+        "start_date": F.to_date("datetime"),
+        "year": F.year("datetime"),
+        "month": F.month("datetime"),
+    })
+
+
 def conform_types(records: DataFrame) -> DataFrame:
     """One typed row per raw row (repeats kept): id plus the parsed values."""
-    return records.select("id", *[c.alias(n) for n, c in typed_columns().items()])
+    names = list(typed_columns().keys())
+    return with_typed_columns(records).select("id", *names)
 
 
 # ---------------------------------------------------------------------------
@@ -255,14 +276,12 @@ def accident_view(records: DataFrame, cities: DataFrame) -> DataFrame:
     one needs.
     """
     matched = lookup_required(records, cities, CITY_KEY, carry=["city_id"])
-    matched = matched.withColumnRenamed("severity", "severity_text")
-    extra = {
+    matched = matched.withColumnRenamed("severity", "severity_text").withColumns({
         "city_name": F.col("city"),
         "state_code": F.col("state"),
         "weather_condition_id": surrogate_key_if_complete(*WEATHER_TRIPLE),
-    }
-    extra.update(typed_columns(severity_source="severity_text"))
-    return matched.withColumns(extra)
+    })
+    return with_typed_columns(matched, severity_source="severity_text")
 
 
 def fact_from_view(view: DataFrame) -> DataFrame:
@@ -356,8 +375,11 @@ class Star:
 
     @classmethod
     def build(cls, spark: SparkSession, raw_dir: str) -> Star:
+        """The city dimension is persisted: its size check and its broadcast
+        then share one computation, and Spark's cache manager hands the same
+        cached rows to every later query over the same census."""
         raw = RawZone.read(spark, raw_dir)
-        cities = cities_from_census(raw.census)
+        cities = cities_from_census(raw.census).persist(StorageLevel.MEMORY_AND_DISK)
         return cls(raw=raw, cities=cities, view=accident_view(raw.records, cities))
 
     @property
