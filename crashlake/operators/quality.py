@@ -124,6 +124,18 @@ def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _key_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, key, n): rows per distinct value of each key column.
+
+    The key columns are unpivoted in one pass, so a table with a primary key
+    and several foreign keys is scanned once; counts combine map-side.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key")) for c in cols])
+    )
+    return df.select(pairs.alias("p")).groupBy("p.column_name", "p.key").agg(F.count(F.lit(1)).alias("n"))
+
+
 def key_report(
     primary: Sequence[tuple[str, DataFrame, str]],
     foreign: Sequence[tuple[str, DataFrame, str, DataFrame, str]],
@@ -132,26 +144,39 @@ def key_report(
 
     primary: (table, frame, column) -> 'pk_null' and 'pk_duplicate' (rows minus
     distinct non-NULL keys).  foreign: (table, frame, column, dim, dim column)
-    -> 'fk_null' and 'fk_orphan' (non-NULL keys absent from the dimension).
+    -> 'fk_null' and 'fk_orphan' (rows whose non-NULL key is absent from the
+    dimension).  Each table's key columns are counted per distinct value in
+    one pass; the checks then read those counts, and the orphan check joins
+    one row per distinct key against the dimension's keys.
     """
-    parts = []
+    frames: dict[str, DataFrame] = {}
+    cols: dict[str, list[str]] = {}
     for table, df, col in primary:
-        agg = df.agg(
-            F.count_if(F.col(col).isNull()).alias("pk_null"),
-            (F.count(F.lit(1)) - F.count_distinct(F.col(col))).alias("pk_duplicate"),
+        frames.setdefault(table, df)
+        cols.setdefault(table, []).append(col)
+    for table, df, col, _dim, _dim_col in foreign:
+        frames.setdefault(table, df)
+        cols.setdefault(table, []).append(col)
+    counts = {t: _key_counts(frames[t], list(dict.fromkeys(c))) for t, c in cols.items()}
+
+    parts = []
+    null_n = F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0))
+    for table, _df, col in primary:
+        mine = counts[table].where(F.col("column_name") == col)
+        agg = mine.agg(
+            null_n.alias("pk_null"),
+            (F.coalesce(F.sum("n"), F.lit(0)) - F.count("key")).alias("pk_duplicate"),
         )
         parts.append(_long_checks(agg, table, col, ["pk_null", "pk_duplicate"]))
-    for table, df, col, dim, dim_col in foreign:
-        nulls = df.agg(F.count_if(F.col(col).isNull()).alias("fk_null"))
-        keys = dim.select(F.col(dim_col).alias(col)).distinct()
-        orphans = (
-            df.select(col)
-            .where(F.col(col).isNotNull())
-            .join(keys, col, "left_anti")
-            .agg(F.count(F.lit(1)).alias("fk_orphan"))
+    for table, _df, col, dim, dim_col in foreign:
+        mine = counts[table].where(F.col("column_name") == col)
+        dim_keys = dim.select(F.col(dim_col).cast("string").alias("key")).distinct()
+        orphans = mine.where(F.col("key").isNotNull()).join(dim_keys, "key", "left_anti")
+        agg = mine.agg(null_n.alias("fk_null"))
+        parts.append(_long_checks(agg, table, col, ["fk_null"]))
+        parts.append(
+            _long_checks(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("fk_orphan")), table, col, ["fk_orphan"])
         )
-        parts.append(_long_checks(nulls, table, col, ["fk_null"]))
-        parts.append(_long_checks(orphans, table, col, ["fk_orphan"]))
     return _union_all(parts)
 
 
@@ -186,39 +211,43 @@ def describe_schema(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 def profile_columns(df: DataFrame) -> DataFrame:
     """(column_name, position, null_count, distinct_count, max_length) per column.
 
-    Exact counts.  Each value is unpivoted to (column, text) and aggregated
-    per column, so repeated values collapse map-side before the shuffle.
+    Exact counts.  Each row is unpivoted to (column, text) pairs and counted
+    per pair, so repeated values collapse map-side before the one shuffle;
+    the per-column figures then come from the (much smaller) pair counts.
     max_length counts characters of non-NULL values of string columns and is
     NULL for other types or when no value is present.
     """
     fields = df.schema.fields
-    is_text = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
     pairs = F.explode(
         F.array(
             *[
                 F.struct(
-                    F.lit(f.name).alias("column_name"),
+                    F.lit(i + 1).alias("position"),
                     F.col(quoted(f.name)).cast("string").alias("value"),
                 )
-                for f in fields
+                for i, f in enumerate(fields)
             ]
         )
     )
-    long = df.select(pairs.alias("p")).select("p.column_name", "p.value")
-    stats = long.groupBy("column_name").agg(
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.count_distinct("value").alias("distinct_count"),
+    counted = (
+        df.select(pairs.alias("p"))
+        .groupBy("p.position", "p.value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    stats = counted.groupBy("position").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
         F.max(F.length("value")).alias("max_length"),
     )
     meta = df.sparkSession.createDataFrame(
-        [(f.name, i + 1, is_text[f.name]) for i, f in enumerate(fields)],
+        [(f.name, i + 1, isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],
         "column_name string, position int, is_text boolean",
     )
-    return meta.join(stats, "column_name", "left").select(
+    return F.broadcast(meta).join(stats, "position", "left").select(
         "column_name",
         "position",
-        F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
         F.when(F.col("is_text"), F.col("max_length")).cast("int").alias("max_length"),
     )
 

@@ -31,7 +31,7 @@ from crashlake.plans.accident_lake import (
     unmatched_records,
 )
 from crashlake.session import job_root
-from crashlake.sources.files import table_path, write_parquet
+from crashlake.sources.files import table_path
 
 
 def _matched_flag(records: DataFrame, cities: DataFrame) -> DataFrame:
@@ -212,16 +212,37 @@ def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+QUARANTINE_COLUMNS = ["id", "landed_at", "source_file", "reasons"]
+
+
 def validate_accident_records(
     spark: SparkSession, raw_dir: str, out_root: str | None = None
 ) -> DataFrame:
-    """Write clean and quarantined rows to their own tables; return the
-    quarantine as stored."""
+    """Validate every raw row in one pass and store the outcome.
+
+    One table, ``validated``, holds every row with its reasons, in two
+    partitions: ``outcome=clean`` is the clean set and
+    ``outcome=quarantine`` the quarantine, each row kept whole so it can be
+    repaired and replayed.  Returns the quarantine as stored.
+    """
     out_root = out_root or job_root(spark, raw_dir, "validation")
-    clean, quarantine = split_valid(RawZone.read(spark, raw_dir).records)
-    write_parquet(clean, table_path(out_root, "clean"))
-    write_parquet(quarantine, table_path(out_root, "quarantine"))
-    return spark.read.parquet(table_path(out_root, "quarantine"))
+    records = RawZone.read(spark, raw_dir).records
+    checked = records.withColumn("reasons", validation_reasons()).withColumn(
+        "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
+    )
+    path = table_path(out_root, "validated")
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return read_quarantine(spark, path)
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The clean rows of a validated table, raw columns only."""
+    return spark.read.parquet(path).where(F.col("outcome") == "clean").drop("reasons", "outcome")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of a validated table with their reasons."""
+    return spark.read.parquet(path).where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -103,10 +103,11 @@ def refresh_lake(
     """
     lake_root = lake_root or job_root(spark, raw_dir, "lake")
     tables = publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
+    rows = []
     for name in LAKE_TABLES:
         report = row_count_report({name: tables[name]}, minimum, "minimum")
-        raise_on_failure(report, f"row count gate on {name}")
-    return lake_quality_report(spark, lake_root, minimum, "minimum")
+        rows += raise_on_failure(report, f"row count gate on {name}")
+    return spark.createDataFrame(rows, "table_name string, observed bigint, minimum bigint, passed boolean")
 
 
 def check_raw_file_counts(
