@@ -40,9 +40,9 @@ from crashlake.functions.parsing import (
     parse_number,
     parse_whole_number,
 )
-from crashlake.operators.columns import flatten_struct, rename_columns
+from crashlake.operators.columns import flatten_struct, rename_columns, replace_columns, select_columns
 from crashlake.operators.dedup import dedup_by_key, distinct_combinations
-from crashlake.operators.joins import lookup_required, reject_unmatched
+from crashlake.operators.joins import lookup_optional, lookup_required, reject_unmatched
 from crashlake.session import job_root
 from crashlake.sources.files import (
     read_table,
@@ -196,8 +196,8 @@ def with_typed_columns(df: DataFrame, severity_source: str = "severity") -> Data
     }
     for name, raw in MEASURES.items():
         parsed[name] = parse_number(raw)
-    df = df.withColumns(parsed)
-    return df.withColumns({
+    df = replace_columns(df, parsed)
+    return replace_columns(df, {
         "start_date": F.to_date("datetime"),
         "year": F.year("datetime"),
         "month": F.month("datetime"),
@@ -269,13 +269,14 @@ def weather_from_records(records: DataFrame) -> DataFrame:
 def accident_view(records: DataFrame, cities: DataFrame) -> DataFrame:
     """Raw accident rows in census cities, with keys and parsed values.
 
-    Carries every raw column (raw severity text as ``severity_text``), the
-    matched ``city_id``, ``city_name`` and ``state_code``, the
-    ``weather_condition_id`` and the typed columns of ``typed_columns``.
-    Analytical queries aggregate this; Catalyst prunes it to the columns each
-    one needs.
+    Carries the 19 raw columns a lake build reads (raw severity text as
+    ``severity_text``), the matched ``city_id``, ``city_name`` and
+    ``state_code``, the ``weather_condition_id`` and the typed columns of
+    ``typed_columns``.  Analytical queries aggregate this; Catalyst prunes it
+    to the columns each one needs.
     """
-    matched = lookup_required(records, cities, CITY_KEY, carry=["city_id"])
+    lake_input = select_columns(records, LAKE_INPUT_COLUMNS)
+    matched = lookup_required(lake_input, cities, CITY_KEY, carry=["city_id"])
     matched = matched.withColumnRenamed("severity", "severity_text").withColumns({
         "city_name": F.col("city"),
         "state_code": F.col("state"),
@@ -324,19 +325,29 @@ def enrich_view(view: DataFrame) -> DataFrame:
 
 
 def enrich_published(fact: DataFrame, cities: DataFrame, weather: DataFrame) -> DataFrame:
-    """The same denormalisation over published tables, by key lookups."""
-    from crashlake.operators.joins import lookup_optional
+    """The same denormalisation over published tables, by key lookups.
 
-    with_city = lookup_optional(
-        fact, cities, [("city_id", "city_id")], carry=["city_name", "state_code"]
-    )
+    Both lookups are left joins against size-checked, broadcast dimensions;
+    a fact row without a weather key keeps NULL weather attributes.  The
+    parsed severity is read from the fact's severity text.
+    """
+    with_city = lookup_optional(fact, cities, [("city_id", "city_id")], carry=["city_name", "state_code"])
     with_weather = lookup_optional(
         with_city,
         weather,
         [("weather_condition_id", "weather_condition_id")],
         carry=["condition", "wind_direction", "airport_code"],
     )
-    return with_weather
+    return with_weather.select(
+        "accident_id", "start_time", "year", "month",
+        parse_whole_number("severity").alias("severity"),
+        "city_name", "state_code", "condition", "wind_direction", "airport_code",
+    )
+
+
+def read_enriched(spark: SparkSession, lake_root: str) -> DataFrame:
+    """``accidents_enriched`` computed from a published lake."""
+    return enrich_published(read_fact(spark, lake_root), read_cities(spark, lake_root), read_weather(spark, lake_root))
 
 
 def unmatched_records(records: DataFrame, cities: DataFrame) -> DataFrame:

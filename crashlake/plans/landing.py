@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 from crashlake.operators.quality import GateFailed
 from crashlake.plans.accident_lake import ACCIDENT_RECORDS_SCHEMA, RawZone
 from crashlake.session import job_root
-from crashlake.sources.files import (
-    file_record_counts,
-    scan_csv,
-    scan_json,
-    split_csv,
-    table_path,
-    write_csv_parts,
-    write_json_lines,
-)
+from crashlake.operators.quality import list_data_files
+from crashlake.sources.files import file_record_counts, land_raw, split_csv, table_path
 
 MAX_RECORDS_PER_FILE = 10_000
 
@@ -29,18 +22,12 @@ MAX_RECORDS_PER_FILE = 10_000
 def land_accidents(records: DataFrame, zone_root: str, cap: int = MAX_RECORDS_PER_FILE) -> DataFrame:
     """Replace '<zone_root>/accidents' with header CSV parts of at most
     ``cap`` records, every column kept; return the landed rows read back."""
-    spark = records.sparkSession
-    path = table_path(zone_root, "accidents")
-    write_csv_parts(records, path, cap)
-    return scan_csv(spark, path, schema=records.schema)
+    return land_raw(records, zone_root, "accidents", fmt="csv", max_records=cap)
 
 
 def land_census(census: DataFrame, zone_root: str) -> DataFrame:
     """Replace '<zone_root>/demographics' with JSON Lines; return it read back."""
-    spark = census.sparkSession
-    path = table_path(zone_root, "demographics")
-    write_json_lines(census, path)
-    return scan_json(spark, path, schema=census.schema)
+    return land_raw(census, zone_root, "demographics", fmt="json")
 
 
 def land_raw_accidents(
@@ -58,21 +45,23 @@ def land_raw_census(spark: SparkSession, raw_dir: str, zone_root: str | None = N
 
 
 def landing_report(
-    landed: DataFrame, expected_rows: int, cap: int | None, dataset: str
+    landed: DataFrame, prefix_path: str, expected_rows: int, cap: int | None, dataset: str
 ) -> tuple[str, int, int, bool]:
     """(dataset, records, files, passed) for one landed prefix.
 
-    Per-file counts are aggregated by Spark; one summary row returns.
+    records are read back from the prefix; files counts the non-empty data
+    files the storage listing shows under it; the largest per-file record
+    count is checked against ``cap``.  Spark aggregates; one row returns.
     """
-    per_file = file_record_counts(landed)
-    summary = per_file.agg(
+    spark = landed.sparkSession
+    per_file = file_record_counts(landed).agg(
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.count(F.lit(1)).alias("files"),
         F.max("records").alias("largest"),
     ).first()
-    records, files, largest = int(summary["records"]), int(summary["files"]), summary["largest"]
+    files = list_data_files(spark, prefix_path).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    records, largest = int(per_file["records"]), per_file["largest"]
     passed = records == expected_rows and (cap is None or largest is None or largest <= cap)
-    return (dataset, records, files, passed)
+    return (dataset, records, int(files), passed)
 
 
 def load_raw_lake(
@@ -90,8 +79,8 @@ def load_raw_lake(
     accidents = land_accidents(raw.records, zone_root, cap)
     census = land_census(raw.census, zone_root)
     rows = [
-        landing_report(accidents, expected, cap, "accidents"),
-        landing_report(census, expected_census, None, "demographics"),
+        landing_report(accidents, table_path(zone_root, "accidents"), expected, cap, "accidents"),
+        landing_report(census, table_path(zone_root, "demographics"), expected_census, None, "demographics"),
     ]
     report = spark.createDataFrame(rows, "dataset string, records bigint, files bigint, passed boolean")
     failed = [r for r in rows if not r[3]]

@@ -59,8 +59,9 @@ def hotspot_clusters(
                 F.avg(F.sqrt((F.col("lat") - F.col("center_lat")) ** 2 + (F.col("lng") - F.col("center_lng")) ** 2)).alias("mean_distance_deg"),
             )
         )
-        # Materialise the small summary before the point set is released.
-        result = spark.createDataFrame(summary.collect(), summary.schema)
+        # Write the small summary to the checkpoint folder before the point
+        # set is released, so reading it never recomputes the clustering.
+        result = summary.checkpoint(eager=True)
     finally:
         features.unpersist()
     return result
@@ -207,4 +208,7 @@ def monthly_count_forecast(
             .alias("forecast"),
         )
     )
-    return out
+    try:
+        return out.checkpoint(eager=True)
+    finally:
+        monthly.unpersist()

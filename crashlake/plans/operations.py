@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.operators.dedup import latest_by_key
+from crashlake.operators.joins import match_keys
 from crashlake.operators.quality import (
     GateFailed,
     object_count_report,
@@ -212,7 +213,7 @@ def _tag(*parts: object) -> str:
 def _touching(df: DataFrame, partitions: DataFrame) -> DataFrame:
     """Rows of ``df`` in the given (year, month) partitions, NULL included."""
     p = partitions.select(F.col("year").alias("_y"), F.col("month").alias("_m"))
-    cond = df["year"].eqNullSafe(p["_y"]) & df["month"].eqNullSafe(p["_m"])
+    cond = match_keys(df, p, [("year", "_y"), ("month", "_m")], null_safe=True)
     return df.join(F.broadcast(p), cond, "left_semi")
 
 

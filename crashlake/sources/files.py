@@ -132,9 +132,32 @@ def write_csv_parts(df: DataFrame, path: str, max_records: int) -> None:
     )
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with JSON Lines files (one record per line)."""
-    df.write.mode("overwrite").option("timestampNTZFormat", CSV_TIMESTAMP_NTZ_FORMAT).json(path)
+def land_raw(
+    df: DataFrame,
+    zone_root: str,
+    prefix: str,
+    fmt: str = "csv",
+    max_records: int | None = None,
+) -> DataFrame:
+    """Replace '<zone_root>/<prefix>' with ``df`` in a raw format and return
+    it read back with the same schema.
+
+    CSV is written as header parts of at most ``max_records`` rows; JSON as
+    JSON Lines.  Every column is kept and the whole prefix is replaced, so no
+    stale object from an earlier landing survives.
+    """
+    spark = df.sparkSession
+    path = table_path(zone_root, prefix)
+    if fmt == "csv":
+        write_csv_parts(df, path, max_records or 0)
+        return scan_csv(spark, path, schema=df.schema)
+    if fmt == "json":
+        writer = df.write.mode("overwrite").option("timestampNTZFormat", CSV_TIMESTAMP_NTZ_FORMAT)
+        if max_records:
+            writer = writer.option("maxRecordsPerFile", str(max_records))
+        writer.json(path)
+        return scan_json(spark, path, schema=df.schema)
+    raise ValueError(f"unsupported raw format {fmt!r}")
 
 
 def split_csv(

@@ -72,3 +72,12 @@ def test_fact_plus_rejects_equals_raw(spark, data_dir):
     assert star.fact.count() + audits.unmatched_accidents(spark, raw).count() == total
     keys = star.cities.groupBy("city_id").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_enrichment_from_published_tables_matches(spark, work):
+    raw = edge_zone(spark, f"{work}/raw")
+    root = f"{work}/lake"
+    operations.refresh_lake(spark, raw, lake_root=root)
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(lake.read_enriched(spark, root).collect(), lake.Star.build(spark, raw).enriched.collect())
