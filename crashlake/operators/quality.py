@@ -146,37 +146,49 @@ def key_report(
     distinct non-NULL keys).  foreign: (table, frame, column, dim, dim column)
     -> 'fk_null' and 'fk_orphan' (rows whose non-NULL key is absent from the
     dimension).  Each table's key columns are counted per distinct value in
-    one pass; the checks then read those counts, and the orphan check joins
-    one row per distinct key against the dimension's keys.
+    one pass; NULL and duplicate figures come from one small aggregate of
+    those counts, and each orphan check joins one row per distinct key
+    against the dimension's keys.
     """
     frames: dict[str, DataFrame] = {}
-    cols: dict[str, list[str]] = {}
+    pks: dict[str, list[str]] = {}
+    fks: dict[str, list[tuple[str, DataFrame, str]]] = {}
     for table, df, col in primary:
         frames.setdefault(table, df)
-        cols.setdefault(table, []).append(col)
-    for table, df, col, _dim, _dim_col in foreign:
+        pks.setdefault(table, []).append(col)
+    for table, df, col, dim, dim_col in foreign:
         frames.setdefault(table, df)
-        cols.setdefault(table, []).append(col)
-    counts = {t: _key_counts(frames[t], list(dict.fromkeys(c))) for t, c in cols.items()}
+        fks.setdefault(table, []).append((col, dim, dim_col))
 
     parts = []
-    null_n = F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0))
-    for table, _df, col in primary:
-        mine = counts[table].where(F.col("column_name") == col)
-        agg = mine.agg(
-            null_n.alias("pk_null"),
-            (F.coalesce(F.sum("n"), F.lit(0)) - F.count("key")).alias("pk_duplicate"),
+    for table, df in frames.items():
+        pk_cols = pks.get(table, [])
+        fk_specs = fks.get(table, [])
+        counts = _key_counts(df, list(dict.fromkeys(pk_cols + [c for c, _, _ in fk_specs])))
+        stats = counts.groupBy("column_name").agg(
+            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            (F.sum("n") - F.count("key")).alias("duplicates"),
         )
-        parts.append(_long_checks(agg, table, col, ["pk_null", "pk_duplicate"]))
-    for table, _df, col, dim, dim_col in foreign:
-        mine = counts[table].where(F.col("column_name") == col)
-        dim_keys = dim.select(F.col(dim_col).cast("string").alias("key")).distinct()
-        orphans = mine.where(F.col("key").isNotNull()).join(dim_keys, "key", "left_anti")
-        agg = mine.agg(null_n.alias("fk_null"))
-        parts.append(_long_checks(agg, table, col, ["fk_null"]))
+        checks = [F.struct(F.lit(c).alias("column_name"), F.lit("pk_null").alias("check_name"), F.lit("nulls").alias("stat")) for c in pk_cols]
+        checks += [F.struct(F.lit(c).alias("column_name"), F.lit("pk_duplicate").alias("check_name"), F.lit("duplicates").alias("stat")) for c in pk_cols]
+        checks += [F.struct(F.lit(c).alias("column_name"), F.lit("fk_null").alias("check_name"), F.lit("nulls").alias("stat")) for c, _, _ in fk_specs]
+        wanted = df.sparkSession.range(1).select(F.explode(F.array(*checks)).alias("c")).select("c.*")
         parts.append(
-            _long_checks(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("fk_orphan")), table, col, ["fk_orphan"])
+            F.broadcast(wanted).join(stats, "column_name").select(
+                F.lit(table).alias("table_name"),
+                "column_name",
+                "check_name",
+                F.when(F.col("stat") == "nulls", F.col("nulls")).otherwise(F.col("duplicates")).cast("bigint").alias("violations"),
+            )
         )
+        for col, dim, dim_col in fk_specs:
+            dim_keys = dim.select(F.col(dim_col).cast("string").alias("key")).distinct()
+            orphans = (
+                counts.where((F.col("column_name") == col) & F.col("key").isNotNull())
+                .join(dim_keys, "key", "left_anti")
+                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("fk_orphan"))
+            )
+            parts.append(_long_checks(orphans, table, col, ["fk_orphan"]))
     return _union_all(parts)
 
 

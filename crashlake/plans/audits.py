@@ -20,6 +20,7 @@ from crashlake.operators.quality import (
     profile_columns,
 )
 from crashlake.plans.accident_lake import (
+    ACCIDENT_RECORD_COLUMNS,
     MEASURES,
     STAR_SCHEMA_SQL,
     WEATHER_TRIPLE,
@@ -411,3 +412,17 @@ PREVIEW_ACCIDENTS_SQL = """
 SELECT id, landed_at, city, state, start_time, severity FROM accident_records
 ORDER BY id COLLATE "C", landed_at LIMIT 20
 """
+
+
+def _profile_sql(columns: list[str]) -> str:
+    parts = []
+    for i, c in enumerate(columns, start=1):
+        length = "NULL" if c == "landed_at" else f"max(length({c}))"
+        parts.append(
+            f"SELECT '{c}' AS column_name, {i} AS position, count(*) - count({c}) AS null_count, "
+            f"count(DISTINCT {c}) AS distinct_count, CAST({length} AS INTEGER) AS max_length FROM accident_records"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_RAW_COLUMNS_SQL = _profile_sql(ACCIDENT_RECORD_COLUMNS)

@@ -44,13 +44,17 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder jobs write their own outputs under.
+
+    ``spark.checkpoint.dir`` when the cluster names one, else the session's
+    warehouse folder, which deployments place on shared storage.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            "set spark.checkpoint.dir to a folder every executor can reach"
         )
     return root.rstrip("/")
 

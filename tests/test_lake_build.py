@@ -81,3 +81,17 @@ def test_enrichment_from_published_tables_matches(spark, work):
     from tests.helpers import assert_same_rows
 
     assert_same_rows(lake.read_enriched(spark, root).collect(), lake.Star.build(spark, raw).enriched.collect())
+
+
+def test_describe_raw_schemas(spark, data_dir):
+    rows = {(r.table_name, r.column_name): r for r in audits.describe_table_schema(spark, f"{data_dir}/sf0.001").collect()}
+    assert len(rows) == 31 + 4 + 6
+    fields = rows[("census_records", "fields")]
+    assert fields.position == 3 and fields.nullable is True
+    assert fields.data_type == (
+        "struct<city:string,state:string,median_age:double,male_population:bigint,"
+        "female_population:bigint,total_population:bigint,number_of_veterans:bigint,"
+        "foreign_born:bigint,average_household_size:double,state_code:string,race:string,count:bigint>"
+    )
+    assert rows[("accident_records", "landed_at")].data_type == "timestamp_ntz"
+    assert rows[("landed_objects", "size_bytes")].data_type == "bigint"

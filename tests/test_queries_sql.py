@@ -56,6 +56,7 @@ CASES = [
     (audits.reconcile_fact_with_raw, audits.RECONCILE_FACT_WITH_RAW_SQL),
     (audits.validate_accident_records, audits.VALIDATE_ACCIDENT_RECORDS_SQL),
     (audits.preview_accidents, audits.PREVIEW_ACCIDENTS_SQL),
+    (audits.profile_raw_columns, audits.PROFILE_RAW_COLUMNS_SQL),
 ]
 
 
