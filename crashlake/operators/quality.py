@@ -93,12 +93,15 @@ def object_count_report(
         F.substring_index(F.col(key), "/", 1).alias("dataset"),
         is_data_file(key, size).alias("is_data"),
     )
-    counts = prefixed.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("objects"),
-        F.count_if("is_data").alias("data_files"),
+    # Only the datasets asked about are counted; the parameter list is the
+    # broadcast side.
+    counts = (
+        prefixed.join(F.broadcast(params.select("dataset")), "dataset", "left_semi")
+        .groupBy("dataset")
+        .agg(F.count(F.lit(1)).alias("objects"), F.count_if("is_data").alias("data_files"))
     )
     return (
-        params.join(F.broadcast(counts), "dataset", "left")
+        params.join(counts, "dataset", "left")
         .select(
             "dataset",
             F.coalesce("objects", F.lit(0)).cast("bigint").alias("objects"),

@@ -140,12 +140,23 @@ SEEN_STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 def _first_version(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest row the first time the id is seen, never again."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
+    """Emit an id's earliest row the first time the id is seen, never again.
+
+    The key's rows arrive in Arrow batches; only the earliest row so far is
+    kept between them, so a key with very many rows never sits in memory
+    whole.
+    """
+    earliest = None
+    for pdf in batches:
+        if state.exists or pdf.empty:
+            continue
+        first = pdf.sort_values("landed_at", kind="stable").head(1)
+        if earliest is None or first["landed_at"].iloc[0] < earliest["landed_at"].iloc[0]:
+            earliest = first
+    if state.exists or earliest is None:
         return
     state.update((True,))
-    yield rows.sort_values("landed_at", kind="stable").head(1)[FIRST_VERSION_COLUMNS]
+    yield earliest[FIRST_VERSION_COLUMNS]
 
 
 def stream_dedup_accident_ids(
