@@ -26,6 +26,7 @@ from crashlake.operators.dedup import latest_by_key
 from crashlake.operators.joins import match_keys
 from crashlake.operators.quality import (
     GateFailed,
+    list_data_files,
     object_count_report,
     raise_on_failure,
     row_count_report,
@@ -396,3 +397,65 @@ FROM fact a JOIN cities c ON a.city_id = c.city_id
 LEFT JOIN weather w ON a.weather_condition_id = w.weather_condition_id
 GROUP BY c.state_code, a.year
 """
+
+
+# ---------------------------------------------------------------------------
+# Partition files and compaction
+
+
+def partition_file_report(spark: SparkSession, lake_root: str) -> DataFrame:
+    """(year, month, files, bytes, rows) per stored partition of the fact.
+
+    Files and bytes come from the storage listing (no file content is read);
+    rows from the table itself, counted per partition.
+    """
+    fact_path = lake_path(lake_root, "accidents")
+    listing = list_data_files(spark, fact_path).where(F.col("path").endswith(".parquet"))
+    year = F.regexp_extract("path", r"/year=([^/]+)/", 1)
+    month = F.regexp_extract("path", r"/month=([^/]+)/", 1)
+
+    def value(c: F.Column) -> F.Column:
+        return F.when(c != "__HIVE_DEFAULT_PARTITION__", c.cast("int"))
+
+    files = listing.groupBy(value(year).alias("year"), value(month).alias("month")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
+    )
+    rows = read_fact(spark, lake_root).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    cond = match_keys(files, rows, [("year", "year"), ("month", "month")], null_safe=True)
+    return files.join(rows, cond, "left").select(
+        files.year, files.month, "files", F.col("bytes").cast("bigint"),
+        F.coalesce(rows.rows, F.lit(0)).cast("bigint").alias("rows"),
+    )
+
+
+def compact_fact_partitions(
+    spark: SparkSession, lake_root: str, max_files: int = 8, tag: str = "compaction"
+) -> DataFrame:
+    """Rewrite the fact partitions holding more than ``max_files`` files.
+
+    Appends (streaming micro-batches, refresh batches) leave many small
+    files per month; the chosen partitions are rewritten through the staged
+    swap, with the rebalance hint sizing the new files, and every other
+    partition keeps its files.  Rows are unchanged.  Returns the partition
+    file report after compaction.  A fact written by the streaming file sink
+    is refused: its readers follow the sink's commit log, which a batch
+    rewrite would leave pointing at removed files.
+    """
+    if _path_exists(spark, lake_path(lake_root, "accidents/_spark_metadata")):
+        raise ValueError(
+            "the fact table is owned by a streaming file sink, whose commit log readers "
+            "trust; compact a batch-published copy instead"
+        )
+    report = partition_file_report(spark, lake_root)
+    crowded = report.where(F.col("files") > max_files).select(*PARTITION_COLUMNS)
+    content = _touching(read_fact(spark, lake_root), crowded)
+    staging = lake_path(lake_root, f"_staging/{_tag(tag, max_files)}")
+    _rewrite_partitions(spark, lake_root, staging, content, crowded)
+    return partition_file_report(spark, lake_root)
+
+
+def fact_partition_files(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the lake, then report files, bytes and rows per fact partition."""
+    lake_root = lake_root or job_root(spark, raw_dir, "lake")
+    publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
+    return partition_file_report(spark, lake_root)

@@ -102,3 +102,21 @@ def test_upsert_in_batches_equals_all_at_once(spark, work):
     assert_same_rows(again, want)
     _publish_before(spark, raw, at_once, "2000-01-01 00:00:00")
     assert_same_rows(operations.upsert_accident_revisions(spark, raw, at_once).collect(), want)
+
+
+def test_compaction_rewrites_only_crowded_partitions(spark, work):
+    raw = _zone(spark, f"{work}/raw")
+    root = f"{work}/lake"
+    _publish_before(spark, raw, root, "2030-01-01 00:00:00")
+    before = sorted(lake.read_fact(spark, root).collect())
+    # Append one-row files to one month to crowd it.
+    nov = lake.read_fact(spark, root).where("year = 2018 AND month = 11")
+    for _ in range(3):
+        nov.limit(1).write.mode("append").partitionBy("year", "month").parquet(f"{root}/accidents")
+    crowded_rows = sorted(lake.read_fact(spark, root).collect())
+    untouched = _files(root, "year=2018/month=12")
+    report = {(r.year, r.month): r for r in operations.compact_fact_partitions(spark, root, max_files=2).collect()}
+    assert report[(2018, 11)].files <= 2
+    assert _files(root, "year=2018/month=12") == untouched
+    after = sorted(lake.read_fact(spark, root).collect())
+    assert after == crowded_rows and len(after) == len(before) + 3
