@@ -186,28 +186,47 @@ def unreferenced_weather_conditions(spark: SparkSession, raw_dir: str) -> DataFr
 # Validation
 
 
-def validation_reasons() -> F.Column:
-    """Sorted names of the rules a raw row breaks (empty when clean)."""
-    t = typed_columns()
-    sev = t["severity"]
+VALIDATION_INPUTS = ("_severity", "_datetime", "_bad_measure")
+
+
+def with_validation_inputs(records: DataFrame) -> DataFrame:
+    """Parse what the rules test once, in its own projection, so each rule
+    reads a column instead of re-parsing inside a conditional branch."""
     bad_measure = None
     for raw_col in MEASURES.values():
         c = F.col(raw_col)
         bad = c.isNotNull() & ~c.rlike(DECIMAL_NUMBER_PATTERN)
         bad_measure = bad if bad_measure is None else (bad_measure | bad)
+    t = typed_columns()
+    return records.withColumns({
+        "_severity": t["severity"],
+        "_datetime": t["datetime"],
+        "_bad_measure": bad_measure,
+    })
+
+
+def validation_reasons() -> F.Column:
+    """Sorted names of the rules a row breaks (empty when clean); reads the
+    columns added by ``with_validation_inputs``."""
+    sev = F.col("_severity")
     return F.array_compact(
         F.array(
             F.when(F.col("city").isNull(), F.lit("city")),
-            F.when(bad_measure, F.lit("measure")),
+            F.when(F.col("_bad_measure"), F.lit("measure")),
             F.when(sev.isNull() | ~sev.between(1, 4), F.lit("severity")),
-            F.when(t["datetime"].isNull(), F.lit("start_time")),
+            F.when(F.col("_datetime").isNull(), F.lit("start_time")),
         )
     )
 
 
+def with_reasons(records: DataFrame) -> DataFrame:
+    """``records`` plus the ``reasons`` array of the rules each row breaks."""
+    return with_validation_inputs(records).withColumn("reasons", validation_reasons()).drop(*VALIDATION_INPUTS)
+
+
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with ``reasons``)."""
-    checked = records.withColumn("reasons", validation_reasons())
+    checked = with_reasons(records)
     clean = checked.where(F.size("reasons") == 0).drop("reasons")
     quarantine = checked.where(F.size("reasons") > 0).select("id", "landed_at", "source_file", "reasons")
     return clean, quarantine
@@ -228,7 +247,7 @@ def validate_accident_records(
     """
     out_root = out_root or job_root(spark, raw_dir, "validation")
     records = RawZone.read(spark, raw_dir).records
-    checked = records.withColumn("reasons", validation_reasons()).withColumn(
+    checked = with_reasons(records).withColumn(
         "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
     )
     path = table_path(out_root, "validated")

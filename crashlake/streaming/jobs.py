@@ -32,7 +32,7 @@ from crashlake.plans.accident_lake import (
     typed_columns,
     weather_from_records,
 )
-from crashlake.plans.audits import validation_reasons
+from crashlake.plans.audits import with_reasons
 from crashlake.sources.files import table_path
 
 EPOCH_NTZ = _dt.datetime(1970, 1, 1)
@@ -290,9 +290,7 @@ def stream_quarantine_bad_records(
     Both outputs are file sinks of one query each, so every row is written
     exactly once to exactly one of them.  Returns the quarantine.
     """
-    checked = landing_stream(spark, landing_dir, files_per_trigger).withColumn(
-        "reasons", validation_reasons()
-    )
+    checked = with_reasons(landing_stream(spark, landing_dir, files_per_trigger))
     clean = checked.where(F.size("reasons") == 0).drop("reasons")
     quarantine = checked.where(F.size("reasons") > 0).select("id", "landed_at", "source_file", "reasons")
     _run(
