@@ -18,7 +18,8 @@ def build_session(
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with adaptive execution and skew handling switched on.
+    """A session with adaptive execution, skew handling and a RocksDB state
+    store switched on.
 
     On a cluster leave ``master`` and ``shuffle_partitions`` unset and let the
     deployment decide; AQE coalesces small shuffle partitions and splits
@@ -32,6 +33,12 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Streaming state (one entry per accident id for first-version
+        # delivery) lives in RocksDB off the JVM heap, with changelog
+        # checkpoints so a restart restores it quickly.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
