@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    The check costs one count, which for a dimension read from Parquet is
-    answered from file metadata.
+    The check counts ``bound`` when given, a cheaper frame known to have at
+    least as many rows as ``df`` (such as the input a dimension is distilled
+    from), else ``df`` itself; either way it stops after ``max_rows + 1``.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -61,13 +64,14 @@ def lookup_required(
     pairs: Sequence[tuple[str, str]],
     carry: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    dim_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Inner lookup: keep fact rows whose keys match a dimension row.
 
     Rows with an unknown or NULL key are dropped; ``reject_unmatched`` returns
-    exactly those rows.
+    exactly those rows.  ``dim_bound`` is passed to ``bounded_broadcast``.
     """
-    keyed = bounded_broadcast(_keyed_dimension(dim, pairs, carry), max_broadcast_rows)
+    keyed = bounded_broadcast(_keyed_dimension(dim, pairs, carry), max_broadcast_rows, dim_bound)
     return fact.join(keyed, on=[f for f, _ in pairs], how="inner")
 
 
@@ -88,9 +92,10 @@ def reject_unmatched(
     dim: DataFrame,
     pairs: Sequence[tuple[str, str]],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    dim_bound: DataFrame | None = None,
 ) -> DataFrame:
     """The fact rows an inner lookup would drop (left anti join)."""
     keyed = bounded_broadcast(
-        _keyed_dimension(dim, pairs, []).distinct(), max_broadcast_rows
+        _keyed_dimension(dim, pairs, []).distinct(), max_broadcast_rows, dim_bound
     )
     return fact.join(keyed, on=[f for f, _ in pairs], how="left_anti")

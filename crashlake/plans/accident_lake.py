@@ -29,7 +29,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -266,7 +265,9 @@ def weather_from_records(records: DataFrame) -> DataFrame:
 # The fact
 
 
-def accident_view(records: DataFrame, cities: DataFrame) -> DataFrame:
+def accident_view(
+    records: DataFrame, cities: DataFrame, cities_bound: DataFrame | None = None
+) -> DataFrame:
     """Raw accident rows in census cities, with keys and parsed values.
 
     Carries the 19 raw columns a lake build reads (raw severity text as
@@ -350,9 +351,11 @@ def read_enriched(spark: SparkSession, lake_root: str) -> DataFrame:
     return enrich_published(read_fact(spark, lake_root), read_cities(spark, lake_root), read_weather(spark, lake_root))
 
 
-def unmatched_records(records: DataFrame, cities: DataFrame) -> DataFrame:
+def unmatched_records(
+    records: DataFrame, cities: DataFrame, cities_bound: DataFrame | None = None
+) -> DataFrame:
     """Raw rows the fact build drops: (city, state) is no census city."""
-    return reject_unmatched(records, cities, CITY_KEY)
+    return reject_unmatched(records, cities, CITY_KEY, dim_bound=cities_bound)
 
 
 # ---------------------------------------------------------------------------
@@ -386,12 +389,12 @@ class Star:
 
     @classmethod
     def build(cls, spark: SparkSession, raw_dir: str) -> Star:
-        """The city dimension is persisted: its size check and its broadcast
-        then share one computation, and Spark's cache manager hands the same
-        cached rows to every later query over the same census."""
+        """The city dimension is distilled from the census inside each query
+        and broadcast; its size check counts the census rows, which bound
+        the cities and need no aggregation to count."""
         raw = RawZone.read(spark, raw_dir)
-        cities = cities_from_census(raw.census).persist(StorageLevel.MEMORY_AND_DISK)
-        return cls(raw=raw, cities=cities, view=accident_view(raw.records, cities))
+        cities = cities_from_census(raw.census)
+        return cls(raw=raw, cities=cities, view=accident_view(raw.records, cities, cities_bound=raw.census))
 
     @property
     def fact(self) -> DataFrame:

@@ -35,19 +35,19 @@ from crashlake.session import job_root
 from crashlake.sources.files import table_path
 
 
-def _matched_flag(records: DataFrame, cities: DataFrame) -> DataFrame:
+def _matched_flag(records: DataFrame, cities: DataFrame, cities_bound: DataFrame) -> DataFrame:
     """Raw rows with ``matched``: does (city, state) name a census city?"""
     keys = cities.select(
         F.col("city_name").alias("city"), F.col("state_code").alias("state"), F.lit(True).alias("matched")
     ).distinct()
-    flagged = records.join(bounded_broadcast(keys), ["city", "state"], "left")
+    flagged = records.join(bounded_broadcast(keys, bound=cities_bound), ["city", "state"], "left")
     return flagged.withColumn("matched", F.coalesce("matched", F.lit(False)))
 
 
 def unmatched_accidents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw rows dropped by the fact build, with the reason."""
     raw = RawZone.read(spark, raw_dir)
-    dropped = unmatched_records(raw.records, cities_from_census(raw.census))
+    dropped = unmatched_records(raw.records, cities_from_census(raw.census), raw.census)
     reason = F.when(F.col("city").isNull(), "no city").otherwise("unknown city")
     return dropped.select("id", "city", "state", "landed_at", reason.alias("reason"))
 
@@ -56,7 +56,7 @@ def city_name_near_misses(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Unmatched spellings that match a census city once case and outer
     white space are ignored."""
     raw = RawZone.read(spark, raw_dir)
-    dropped = unmatched_records(raw.records, cities_from_census(raw.census)).where(
+    dropped = unmatched_records(raw.records, cities_from_census(raw.census), raw.census).where(
         F.col("city").isNotNull()
     )
     spellings = dropped.groupBy("city", "state").agg(F.count(F.lit(1)).alias("records"))
@@ -67,7 +67,7 @@ def city_name_near_misses(spark: SparkSession, raw_dir: str) -> DataFrame:
         .agg(F.min("city").alias("census_city"))
     )
     return spellings.withColumn("folded", fold_name("city")).join(
-        bounded_broadcast(census), ["folded", "state"], "inner"
+        bounded_broadcast(census, bound=raw.census), ["folded", "state"], "inner"
     ).select("city", "state", "census_city", "records")
 
 
@@ -153,7 +153,7 @@ def reconcile_landed_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 def reconcile_fact_with_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per accident month: raw rows, rows kept in the fact, rows dropped."""
     raw = RawZone.read(spark, raw_dir)
-    flagged = _matched_flag(raw.records, cities_from_census(raw.census))
+    flagged = _matched_flag(raw.records, cities_from_census(raw.census), raw.census)
     dt = typed_columns()["datetime"]
     complete = F.col("weather_condition").isNotNull() & F.col("wind_direction").isNotNull() & F.col("airport_code").isNotNull()
     return (
@@ -171,7 +171,7 @@ def reconcile_fact_with_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
 def unreferenced_weather_conditions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weather triples no fact row refers to, with the reason."""
     raw = RawZone.read(spark, raw_dir)
-    flagged = _matched_flag(raw.records, cities_from_census(raw.census))
+    flagged = _matched_flag(raw.records, cities_from_census(raw.census), raw.census)
     triples = flagged.groupBy(*WEATHER_TRIPLE).agg(F.max(F.col("matched").cast("int")).alias("used"))
     has_null = F.col("weather_condition").isNull() | F.col("wind_direction").isNull() | F.col("airport_code").isNull()
     return triples.where(has_null | (F.col("used") == 0)).select(
