@@ -28,6 +28,7 @@ shuffle, whatever the skew of cities or states.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -362,21 +363,29 @@ def unmatched_records(
 # Raw zone and star schema, as lazy DataFrames
 
 
-@dataclass
 class RawZone:
-    """The three raw tables of one raw-zone folder."""
+    """The raw tables of one raw-zone folder, each opened on first use, so a
+    job touches only the tables it reads."""
 
-    records: DataFrame
-    census: DataFrame
-    listing: DataFrame
+    def __init__(self, spark: SparkSession, raw_dir: str):
+        self.spark = spark
+        self.raw_dir = raw_dir
 
     @classmethod
     def read(cls, spark: SparkSession, raw_dir: str) -> RawZone:
-        return cls(
-            records=read_table(spark, raw_dir, "accident_records"),
-            census=read_table(spark, raw_dir, "census_records"),
-            listing=read_table(spark, raw_dir, "landed_objects"),
-        )
+        return cls(spark, raw_dir)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return read_table(self.spark, self.raw_dir, "accident_records")
+
+    @cached_property
+    def census(self) -> DataFrame:
+        return read_table(self.spark, self.raw_dir, "census_records")
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        return read_table(self.spark, self.raw_dir, "landed_objects")
 
 
 @dataclass
