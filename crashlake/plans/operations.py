@@ -105,10 +105,13 @@ def refresh_lake(
     """
     lake_root = lake_root or job_root(spark, raw_dir, "lake")
     tables = publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
-    rows = []
-    for name in LAKE_TABLES:
-        report = row_count_report({name: tables[name]}, minimum, "minimum")
-        rows += raise_on_failure(report, f"row count gate on {name}")
+    # One job counts the three stored tables; the gates are then applied in
+    # build order and the first failure stops the run with the full report.
+    counted = {r.table_name: r for r in row_count_report(tables, minimum, "minimum").collect()}
+    rows = [counted[name] for name in LAKE_TABLES]
+    for row in rows:
+        if not row.passed:
+            raise GateFailed(f"row count gate on {row.table_name} failed: {row.asDict()}", rows)
     return spark.createDataFrame(rows, "table_name string, observed bigint, minimum bigint, passed boolean")
 
 

@@ -52,3 +52,14 @@ def test_key_report_counts_violations(spark):
         [("dim", dim, "k")], [("fact", fact, "k", dim, "k")]).collect()}
     assert rows == {("dim", "pk_null"): 1, ("dim", "pk_duplicate"): 2,
                     ("fact", "fk_null"): 1, ("fact", "fk_orphan"): 2}
+
+
+def test_refresh_stops_at_first_failed_gate(spark, tmp_path):
+    from crashlake.plans import operations
+    from tests.rawzone import edge_zone
+
+    raw = edge_zone(spark, str(tmp_path / "raw"))
+    with pytest.raises(GateFailed) as failure:
+        operations.refresh_lake(spark, raw, minimum=4, lake_root=str(tmp_path / "lake"))
+    assert "cities" in str(failure.value)
+    assert [r.table_name for r in failure.value.rows] == ["cities", "weather_conditions", "accidents"]
