@@ -110,8 +110,13 @@ def test_severity_classifier_beats_base_rate(spark, raw, tmp_path):
     assert all(0.0 <= r.p_severe <= 1.0 for r in rows)
     mse = sum((r.p_severe - float(labels[(r.id, r.landed_at)])) ** 2 for r in rows) / len(rows)
     mse_base = sum((float(base) - float(y)) ** 2 for y in labels.values()) / len(labels)
-    print("severity mse", mse, "base", mse_base)
     assert mse < mse_base
+    # The saved pipeline scores the same rows the same way later.
+    from crashlake.plans.accident_lake import RawZone
+
+    examples = models.severity_examples(RawZone.read(spark, raw).records).where("year = 2019")
+    again = {(r.id, r.landed_at): r.p_severe for r in models.score_severity(spark, str(tmp_path / "model"), examples).collect()}
+    assert all(abs(again[(r.id, r.landed_at)] - r.p_severe) < 1e-12 for r in rows)
 
 
 def test_forecast_beats_repeating_last_year(spark, raw):
