@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlake.plans import accident_lake as lake
@@ -120,3 +121,23 @@ def test_compaction_rewrites_only_crowded_partitions(spark, work):
     assert _files(root, "year=2018/month=12") == untouched
     after = sorted(lake.read_fact(spark, root).collect())
     assert after == crowded_rows and len(after) == len(before) + 3
+
+
+def test_refresh_restarted_after_a_stop_right_after_the_swap(spark, work, monkeypatch):
+    raw = _zone(spark, f"{work}/raw")
+    root = f"{work}/lake"
+    _publish_before(spark, raw, root, T0)
+    real_swap = operations.replace_partitions
+
+    def swap_then_stop(*args, **kwargs):
+        real_swap(*args, **kwargs)
+        raise RuntimeError("stopped right after the swap (simulated)")
+
+    monkeypatch.setattr(operations, "replace_partitions", swap_then_stop)
+    with pytest.raises(RuntimeError):
+        operations.incremental_month_refresh(spark, raw, root, T0, T1)
+    monkeypatch.setattr(operations, "replace_partitions", real_swap)
+    # Recomputing the merge from the already swapped months would add the
+    # batch twice; the restart reuses the complete staging instead.
+    got = operations.incremental_month_refresh(spark, raw, root, T0, T1).collect()
+    assert_same_rows(got, _expected_fact(spark, raw, T1))
