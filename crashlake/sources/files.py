@@ -144,7 +144,8 @@ def land_raw(
 
     CSV is written as header parts of at most ``max_records`` rows; JSON as
     JSON Lines.  Every column is kept and the whole prefix is replaced, so no
-    stale object from an earlier landing survives.
+    stale object from an earlier landing survives.  In CSV an empty field is
+    NULL, the raw zone's convention, so an empty string lands as NULL.
     """
     spark = df.sparkSession
     path = table_path(zone_root, prefix)
