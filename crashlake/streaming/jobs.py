@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from crashlake.plans.accident_lake import (
     ACCIDENT_RECORDS_SCHEMA,
     FACT_COLUMNS,
+    FACT_SCHEMA,
     PARTITION_COLUMNS,
     WEATHER_SCHEMA,
     accident_view,
@@ -33,6 +34,7 @@ from crashlake.plans.accident_lake import (
     weather_from_records,
 )
 from crashlake.plans.audits import with_reasons
+from crashlake.plans.operations import apply_landing_batch
 from crashlake.sources.files import table_path
 
 EPOCH_NTZ = _dt.datetime(1970, 1, 1)
@@ -87,25 +89,62 @@ def _append_new_weather(lake_root: str):
     return append
 
 
+def _ensure_fact_table(spark: SparkSession, lake_root: str) -> None:
+    path = lake_path(lake_root, "accidents")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        empty = spark.createDataFrame([], FACT_SCHEMA).select(*FACT_COLUMNS)
+        empty.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+
+
+def _merge_batch(lake_root: str):
+    def merge(batch: DataFrame, epoch: int) -> None:
+        apply_landing_batch(batch.sparkSession, batch, lake_root, f"stream-epoch-{epoch}")
+
+    return merge
+
+
 def stream_fact_append(
     spark: SparkSession,
     landing_dir: str,
     lake_root: str,
     checkpoint_dir: str,
     files_per_trigger: int | None = None,
+    mode: str = "append",
 ) -> DataFrame:
-    """Append landed rows in census cities to the partitioned fact.
+    """Add landed rows in census cities to the partitioned fact.
 
-    The published cities are joined as a static, broadcast side; weather
-    keys are derived from the row's own triple, and a second query appends
+    The published cities are joined as a static, broadcast side, and
+    weather keys are derived from each row's own triple.
+
+    ``mode="append"``: the fact goes through the file sink, whose commit log
+    makes each micro-batch appear exactly once; a second query appends
     weather rows for triples not yet in the dimension (an anti join against
-    the stored table makes a replayed batch add nothing).  The fact goes
-    through the file sink, whose commit log makes each micro-batch appear
-    exactly once.  Returns the fact table as stored.
+    the stored table makes a replayed batch add nothing).  Cheap per batch,
+    but the table belongs to the sink and gathers small files.
+
+    ``mode="merge"``: each micro-batch is folded in with the staged
+    partition swap of ``apply_landing_batch``, tagged by its epoch, so a
+    replayed epoch reuses its staging and the result stays exactly once.
+    Each batch rewrites the months it touches, which keeps files large and
+    leaves a batch-owned table that refreshes, upserts and compaction can
+    work on.
+
+    Returns the fact table as stored.
     """
     _ensure_weather_table(spark, lake_root)
-    cities = read_cities(spark, lake_root)
     landed = landing_stream(spark, landing_dir, files_per_trigger)
+    if mode == "merge":
+        _ensure_fact_table(spark, lake_root)
+        _run(
+            landed.writeStream.foreachBatch(_merge_batch(lake_root))
+            .option("checkpointLocation", table_path(checkpoint_dir, "merge"))
+        )
+        return read_fact(spark, lake_root)
+    if mode != "append":
+        raise ValueError(f"unknown mode {mode!r}")
+    cities = read_cities(spark, lake_root)
     fact = fact_from_view(accident_view(landed, cities)).select(*FACT_COLUMNS)
     _run(
         fact.writeStream.format("parquet")

@@ -108,3 +108,21 @@ def test_watermark_drops_rows_for_closed_hours(spark, work):
     closed = {(r.hour_start, r.records) for r in got.collect()}
     assert (dt.datetime(2019, 2, 1, 8), 2) in closed
     assert got.where(F.col("hour_start") == dt.datetime(2019, 2, 1, 8)).count() == 1
+
+
+def test_fact_merge_mode_is_exact_and_compactable(spark, work):
+    from crashlake.plans import operations
+
+    raw = write_raw_zone(spark, f"{work}/raw", [], [census("Ashdale", "CA")])
+    root, landing, ckpt = f"{work}/lake", f"{work}/landing", f"{work}/ckpt"
+    lake.publish_cities(spark, lake.RawZone.read(spark, raw).census, root)
+    _land(spark, landing, 1, BATCH_1)
+    jobs.stream_fact_append(spark, f"{landing}/*", root, ckpt, mode="merge")
+    _land(spark, landing, 2, BATCH_2)
+    got = jobs.stream_fact_append(spark, f"{landing}/*", root, ckpt, mode="merge").collect()
+    want = lake.fact_from_view(lake.accident_view(_all_rows(spark), lake.read_cities(spark, root))).collect()
+    assert_same_rows(got, want)
+    weather = {(r.condition, r.airport_code) for r in lake.read_weather(spark, root).collect()}
+    assert weather == {("Fair", "K1"), ("Snow", "K9"), (None, None), ("Rain", "K1")}
+    compacted = operations.compact_fact_partitions(spark, root, max_files=0).collect()
+    assert sum(r.rows for r in compacted) == len(want)
