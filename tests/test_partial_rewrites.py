@@ -118,6 +118,9 @@ def test_compaction_rewrites_only_crowded_partitions(spark, work):
     untouched = _files(root, "year=2018/month=12")
     report = {(r.year, r.month): r for r in operations.compact_fact_partitions(spark, root, max_files=2).collect()}
     assert report[(2018, 11)].files <= 2
+    # The partition of rows without a date is listed with NULL year and month.
+    assert report[(None, None)].rows == 1
+    assert sum(r.rows for r in report.values()) == len(crowded_rows)
     assert _files(root, "year=2018/month=12") == untouched
     after = sorted(lake.read_fact(spark, root).collect())
     assert after == crowded_rows and len(after) == len(before) + 3
