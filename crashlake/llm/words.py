@@ -67,10 +67,12 @@ class Words:
     ``start`` and ``stop`` are byte positions in ``data``; ``first[i]`` is the
     number of words before text ``i`` and has one more entry than texts.
     ``inside`` tells which byte values belong to words; ``inside_bytes`` does
-    so for each byte of the block where the value alone can't tell.
+    so for each byte of the block where the value alone can't tell, and
+    ``cuts`` marks bytes that begin a new word inside one.
     """
 
-    def __init__(self, texts: pa.Array, inside: np.ndarray, lower: bool = False, inside_bytes: np.ndarray | None = None):
+    def __init__(self, texts: pa.Array, inside: np.ndarray, lower: bool = False, inside_bytes: np.ndarray | None = None,
+                 cuts: np.ndarray | None = None):
         data, at = text_buffers(texts)
         self.data = LOWER[data] if lower else data
         word = inside[self.data] if inside_bytes is None else inside_bytes
@@ -79,6 +81,8 @@ class Words:
         edge[0], edge[-1] = word[:1].any(), word[-1:].any()
         cut = at[1:-1]
         cut = np.unique(cut[(cut > 0) & (cut < len(word))])
+        if cuts is not None:
+            cut = np.union1d(cut, np.flatnonzero(cuts))
         both = cut[word[cut] & word[cut - 1]]
         at_edge = np.flatnonzero(edge)
         if len(both):  # a word that ends where the next text begins with one
