@@ -76,18 +76,12 @@ class Words:
         data, at = text_buffers(texts)
         self.data = LOWER[data] if lower else data
         word = inside[self.data] if inside_bytes is None else inside_bytes
-        edge = np.zeros(len(word) + 1, bool)
-        edge[1:-1] = word[1:] != word[:-1]
-        edge[0], edge[-1] = word[:1].any(), word[-1:].any()
-        cut = at[1:-1]
-        cut = np.unique(cut[(cut > 0) & (cut < len(word))])
-        if cuts is not None:
-            cut = np.union1d(cut, np.flatnonzero(cuts))
-        both = cut[word[cut] & word[cut - 1]]
-        at_edge = np.flatnonzero(edge)
-        if len(both):  # a word that ends where the next text begins with one
-            at_edge = np.sort(np.concatenate([at_edge, both, both]))
-        self.start, self.stop = at_edge[::2], at_edge[1::2]
+        fresh = np.zeros(len(word) + 1, bool) if cuts is None else np.append(cuts, False)
+        fresh[at] = True  # no word goes on from one text to the next
+        begin, end = word.copy(), word.copy()
+        begin[1:] &= ~word[:-1] | fresh[1:-1]
+        end[:-1] &= ~word[1:] | fresh[1:-1]
+        self.start, self.stop = np.flatnonzero(begin), np.flatnonzero(end) + 1
         self.first = np.searchsorted(self.start, at)
         self.first[-1] = len(self.start)
 
