@@ -105,7 +105,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, length: str
     each takes a place of its own.
     """
     spark = pieces.sparkSession
-    group = F.pmod(F.xxhash64(*(c for c in pieces.columns)), F.lit(RANK_GROUPS))
+    group = F.pmod(F.xxhash64(*pieces.columns), F.lit(RANK_GROUPS))
     same = Window.partitionBy("_size", "_group")
     ranked = (
         pieces.select(F.struct("*").alias("_row"), F.col(length).cast("int").alias("_size"), group.alias("_group"))
