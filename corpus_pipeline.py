@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without line passages of earlier ones; those that held nothing
     else go."""
-    kept = drop_repeated_lines(docs, count="removed_lines")
+    kept = drop_repeated_lines(docs, count="removed_lines").withColumn("n_chars", F.char_length("text").cast("long"))
     emptied = (F.col("removed_lines") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"\S")
     return kept.filter(~emptied).drop("removed_lines")
 

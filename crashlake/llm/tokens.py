@@ -92,6 +92,11 @@ class ColumnTokenizer:
         if not self.by_part:
             each = [e.ids for e in self.tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)]
             return np.array([i for ids in each for i in ids], np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int64)
+        ids, ends, parts = self.encode_parts(texts)
+        return ids, ends[parts.first]
+
+    def encode_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
+        """All ids, where each word part's begin, and the parts."""
         parts, letter = self._parts(texts)
         entry = self.known.find(parts.hashes)
         new = np.flatnonzero(entry < 0)
@@ -103,7 +108,7 @@ class ColumnTokenizer:
         size = self.known.first[entry + 1] - first
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.known.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
-        return ids, ends[parts.first]
+        return ids, ends, parts
 
     def _parts(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """Words cut where letters meet ASCII digits or marks, which no token
