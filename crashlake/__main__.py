@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlake.plans import accident_lake, analytics, audits, landing, models, operations
 from crashlake.session import build_session
 
-# Jobs that take (spark, raw_dir, ...) and return a DataFrame.
+# Jobs that take (spark, raw_dir, ...), or (spark, lake_root, ...) if they only
+# read the published lake, and return a DataFrame.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     f.__name__: f
     for f in [
@@ -33,6 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         accident_lake.accidents_enriched,
         operations.refresh_lake,
         operations.check_lake_quality,
+        operations.gate_lake_quality,
         operations.check_raw_file_counts,
         operations.gate_raw_file_counts,
         operations.fact_month_slice,
@@ -90,9 +92,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, raw: str, lake: str | None) -> DataFrame:
+def run_job(spark: SparkSession, name: str, raw: str | None, lake: str | None) -> DataFrame:
     job = JOBS[name]
     params = inspect.signature(job).parameters
+    if "raw_dir" not in params:  # it reads the published lake only
+        if not lake:
+            raise SystemExit(f"{name} needs --lake")
+        return job(spark, lake)
+    if not raw:
+        raise SystemExit(f"{name} needs --raw")
     kwargs = {"lake_root": lake} if lake and "lake_root" in params else {}
     if "lake_root" in params and params["lake_root"].default is inspect.Parameter.empty and not lake:
         raise SystemExit(f"{name} needs --lake")
@@ -105,7 +113,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job over a raw-zone folder")
     run.add_argument("job", choices=sorted(JOBS))
-    run.add_argument("--raw", required=True, help="raw-zone folder with the *.parquet tables")
+    run.add_argument("--raw", help="raw-zone folder with the *.parquet tables")
     run.add_argument("--lake", help="lake folder for jobs that publish or read tables")
     run.add_argument("--out", help="write the result here as Parquet instead of printing it")
     sql = sub.add_parser("sql", help="run SQL over a published lake")

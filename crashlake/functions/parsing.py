@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of a second of any length.
 LOCAL_TIMESTAMP_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
+    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)(\.\d+)?\z"
 )
 
 # A plain decimal number: optional sign, digits with an optional point, and an
 # optional exponent.  Words such as 'N/A', 'NaN' or 'Infinity' do not match.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -61,7 +61,7 @@ def parse_whole_number(text: str | Column) -> Column:
     NULL.
     """
     t = _col(text)
-    d = F.when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast("decimal(38,9)"))
+    d = F.when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast("decimal(38,28)"))
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 

@@ -177,11 +177,11 @@ def key_report(
         checks += [F.struct(F.lit(c).alias("column_name"), F.lit("fk_null").alias("check_name"), F.lit("nulls").alias("stat")) for c, _, _ in fk_specs]
         wanted = df.sparkSession.range(1).select(F.explode(F.array(*checks)).alias("c")).select("c.*")
         parts.append(
-            F.broadcast(wanted).join(stats, "column_name").select(
+            wanted.join(F.broadcast(stats), "column_name", "left").select(
                 F.lit(table).alias("table_name"),
                 "column_name",
                 "check_name",
-                F.when(F.col("stat") == "nulls", F.col("nulls")).otherwise(F.col("duplicates")).cast("bigint").alias("violations"),
+                F.coalesce(F.when(F.col("stat") == "nulls", F.col("nulls")).otherwise(F.col("duplicates")), F.lit(0)).cast("bigint").alias("violations"),
             )
         )
         for col, dim, dim_col in fk_specs:

@@ -29,7 +29,7 @@ def _severe() -> F.Column:
 
 def _severe_share() -> F.Column:
     """Share of severe rows among rows with a parsed severity (NULL if none)."""
-    return F.count_if(_severe()) / F.count("severity")
+    return F.try_divide(F.count_if(_severe()), F.count("severity"))
 
 
 def _mean_severity() -> F.Column:

@@ -1,25 +1,27 @@
 """Lake operations: refresh with gates, raw-zone gates, partition reads,
 incremental month refresh, revision upserts and ad hoc SQL.
 
-Writes that replace part of a table follow one pattern so that a rerun, or
-a restart after a lost driver, leaves the same tables as one clean run:
+Writes that replace part of the fact follow one pattern, so that a restart
+after a lost driver leaves the same table as one clean run:
 
-1. compute the new content of every touched partition and write it to a
-   staging folder named after the batch (complete once Spark's ``_SUCCESS``
-   marker is there);
-2. replace exactly those partitions from the staging folder with a dynamic
-   partition overwrite.
+1. write the new content of every touched month to a folder of its own;
+2. replace exactly those months with a dynamic partition overwrite;
+3. mark the folder, and with it the batch, as applied.
 
-A restart that finds a complete staging folder skips step 1, so it never
-merges a batch into partitions that already hold it.
+Each rewrite first finishes one that was stopped between these steps, and a
+batch that is marked already changes nothing.  The folders lie inside the fact
+table, so a rebuild of the table forgets them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.operators.dedup import latest_by_key
@@ -77,16 +79,20 @@ def lake_quality_report(
 
 
 def check_lake_quality(
-    spark: SparkSession,
-    raw_dir: str,
-    minimum: int | Mapping[str, int] = 1,
-    lake_root: str | None = None,
+    spark: SparkSession, lake_root: str, minimum: int | Mapping[str, int] = 1
 ) -> DataFrame:
-    """Publish the lake from the raw zone, then gate each stored table on a
-    minimum row count; raises ``GateFailed`` if any table falls short."""
-    lake_root = lake_root or job_root(spark, raw_dir, "lake")
-    publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
-    report = lake_quality_report(spark, lake_root, minimum)
+    """Whether each published table holds a minimum number of rows.
+
+    Only reads; ``gate_lake_quality`` is the step that raises.
+    """
+    return lake_quality_report(spark, lake_root, minimum)
+
+
+def gate_lake_quality(
+    spark: SparkSession, lake_root: str, minimum: int | Mapping[str, int] = 1
+) -> DataFrame:
+    """``check_lake_quality``, raising ``GateFailed`` if a table falls short."""
+    report = check_lake_quality(spark, lake_root, minimum)
     raise_on_failure(report, "lake quality")
     return report
 
@@ -148,22 +154,13 @@ def read_fact_month(spark: SparkSession, lake_root: str, year: int, month: int)
     return fact.where((F.col("year") == year) & (F.col("month") == month))
 
 
-def fact_month_slice(
-    spark: SparkSession, raw_dir: str, year: int = 2019, month: int = 12,
-    lake_root: str | None = None,
-) -> DataFrame:
-    """Publish the lake, then read one year-month of the fact."""
-    lake_root = lake_root or job_root(spark, raw_dir, "lake")
-    publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
+def fact_month_slice(spark: SparkSession, lake_root: str, year: int = 2019, month: int = 12) -> DataFrame:
+    """One year-month of the published fact."""
     return read_fact_month(spark, lake_root, year, month)
 
 
-def fact_partition_sizes(
-    spark: SparkSession, raw_dir: str, lake_root: str | None = None
-) -> DataFrame:
-    """Rows per stored (year, month) partition, the NULL-date one included."""
-    lake_root = lake_root or job_root(spark, raw_dir, "lake")
-    publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
+def fact_partition_sizes(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows per published (year, month) partition, the NULL-date one included."""
     return read_fact(spark, lake_root).groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -190,13 +187,8 @@ def run_lake_sql(spark: SparkSession, lake_root: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
-def query_lake_sql(
-    spark: SparkSession, raw_dir: str, sql: str = DEFAULT_LAKE_SQL,
-    lake_root: str | None = None,
-) -> DataFrame:
-    """Publish the lake, then run analyst SQL over its three tables."""
-    lake_root = lake_root or job_root(spark, raw_dir, "lake")
-    publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
+def query_lake_sql(spark: SparkSession, lake_root: str, sql: str = DEFAULT_LAKE_SQL) -> DataFrame:
+    """Analyst SQL over the three published tables."""
     return run_lake_sql(spark, lake_root, sql)
 
 
@@ -204,21 +196,39 @@ def query_lake_sql(
 # Partial rewrites
 
 
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, store = _path(spark, path)
+    return store.exists(p)
 
 
 def _tag(*parts: object) -> str:
     return re.sub(r"[^0-9A-Za-z_-]+", "_", "-".join(str(p) for p in parts))
 
 
-def _touching(df: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Rows of ``df`` in the given (year, month) partitions, NULL included."""
-    p = partitions.select(F.col("year").alias("_y"), F.col("month").alias("_m"))
-    cond = match_keys(df, p, [("year", "_y"), ("month", "_m")], null_safe=True)
-    return df.join(F.broadcast(p), cond, "left_semi")
+def source_tag(path: str) -> str:
+    """A short name for a folder, to tell apart batches from different ones."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def _months(partitions: DataFrame) -> list[tuple[int | None, int | None]]:
+    """The different (year, month) pairs, of which the calendar has few."""
+    return [(r.year, r.month) for r in partitions.select(*PARTITION_COLUMNS).distinct().collect()]
+
+
+def _touching(df: DataFrame, months: list[tuple[int | None, int | None]]) -> DataFrame:
+    """Rows of ``df`` in the given months, NULL included.
+
+    Literal values let the scan skip the files of all other months.
+    """
+    def same(name: str, value: int | None) -> Column:
+        return F.col(name).isNull() if value is None else F.col(name) == value
+
+    return df.where(reduce(Column.__or__, [same("year", y) & same("month", m) for y, m in months], F.lit(False)))
 
 
 def _partition_dir(year: int | None, month: int | None) -> str:
@@ -228,30 +238,54 @@ def _partition_dir(year: int | None, month: int | None) -> str:
     return f"year={value(year)}/month={value(month)}"
 
 
-def _rewrite_partitions(
-    spark: SparkSession, lake_root: str, staging: str, new_content: DataFrame, touched: DataFrame
-) -> DataFrame:
-    """Stage the new content of the touched partitions, then swap them in.
+def _swaps(spark: SparkSession, lake_root: str) -> list[str]:
+    """Folders of all partial rewrites since the fact was built."""
+    p, store = _path(spark, lake_path(lake_root, "accidents/_swaps"))
+    return sorted(str(f.getPath()) for f in store.listStatus(p)) if store.exists(p) else []
+
+
+def _is_applied(spark: SparkSession, lake_root: str, tag: str) -> bool:
+    own = [f for f in _swaps(spark, lake_root) if f.rsplit("/", 1)[-1].startswith(f"{tag}.")]
+    return any(_path_exists(spark, f"{f}/_applied") for f in own)
 
-    ``touched`` lists every (year, month) whose content may change.  The
-    list (one row per month, so bounded by the calendar) is staged with the
-    rows; a touched partition left without rows is replaced by an empty data
-    file, since a dynamic overwrite only replaces partitions it writes rows
-    to.
+
+def finish_rewrites(spark: SparkSession, lake_root: str) -> None:
+    """Apply rewrites whose content is complete but that were stopped before
+    they were marked; replacing a month twice gives the same month."""
+    for folder in _swaps(spark, lake_root):
+        if _path_exists(spark, f"{folder}/partitions/_SUCCESS") and not _path_exists(spark, f"{folder}/_applied"):
+            _swap_in(spark, lake_root, folder)
+
+
+def _swap_in(spark: SparkSession, lake_root: str, folder: str) -> None:
+    """Replace the months listed in a rewrite's folder by its rows.
+
+    A month left without rows is replaced by an empty data file, since a
+    dynamic overwrite only replaces partitions it writes rows to.
     """
-    rows_path, parts_path = f"{staging}/rows", f"{staging}/partitions"
-    if not _path_exists(spark, f"{rows_path}/_SUCCESS"):
-        touched.select(*PARTITION_COLUMNS).distinct().write.mode("overwrite").parquet(parts_path)
-        write_partitioned(new_content.select(*FACT_COLUMNS), rows_path, PARTITION_COLUMNS)
-    staged = scan_parquet(spark, rows_path, FACT_SCHEMA).select(*FACT_COLUMNS)
+    staged = scan_parquet(spark, f"{folder}/rows", FACT_SCHEMA).select(*FACT_COLUMNS)
     fact_path = lake_path(lake_root, "accidents")
     replace_partitions(staged, fact_path, PARTITION_COLUMNS)
-    listed = {(r.year, r.month) for r in spark.read.parquet(parts_path).collect()}
-    filled = {(r.year, r.month) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
+    listed = set(_months(spark.read.parquet(f"{folder}/partitions")))
     data_cols = [c for c in FACT_COLUMNS if c not in PARTITION_COLUMNS]
     empty = spark.createDataFrame([], FACT_SCHEMA).select(*data_cols).coalesce(1)
-    for year, month in sorted(listed - filled, key=str):
+    for year, month in sorted(listed - set(_months(staged)), key=str):
         empty.write.mode("overwrite").parquet(f"{fact_path}/{_partition_dir(year, month)}")
+    p, store = _path(spark, f"{folder}/_applied")
+    store.create(p).close()
+
+
+def _rewrite_partitions(
+    spark: SparkSession, lake_root: str, tag: str, new_content: DataFrame, months: list[tuple[int | None, int | None]]
+) -> DataFrame:
+    """Write the new content of some months aside, then swap it in."""
+    folder = lake_path(lake_root, f"accidents/_swaps/{tag}.{uuid.uuid4().hex}")
+    write_partitioned(new_content.select(*FACT_COLUMNS), f"{folder}/rows", PARTITION_COLUMNS)
+    # The list of months comes last: with it the content is complete.
+    spark.createDataFrame(months, "year int, month int").coalesce(1).write.parquet(f"{folder}/partitions")
+    _swap_in(spark, lake_root, folder)
+    rows, store = _path(spark, f"{folder}/rows")
+    store.delete(rows, True)
     return read_fact(spark, lake_root)
 
 
@@ -276,15 +310,18 @@ def apply_landing_batch(
     Only the (year, month) partitions the batch's fact rows fall into are
     rewritten (old rows plus the batch's); late rows land in their old
     months; other partitions keep their files.  New weather triples are
-    appended; cities are unchanged.
+    appended; cities are unchanged.  A batch that was applied since the fact
+    was built changes nothing.
     """
+    finish_rewrites(spark, lake_root)
+    if _is_applied(spark, lake_root, batch_tag):
+        return read_fact(spark, lake_root)
     add_new_weather(spark, batch, lake_root)
     cities = read_cities(spark, lake_root)
     batch_fact = fact_from_view(accident_view(batch, cities))
-    staging = lake_path(lake_root, f"_staging/{batch_tag}")
-    touched = batch_fact.select(*PARTITION_COLUMNS).distinct()
-    current = _touching(read_fact(spark, lake_root), touched)
-    return _rewrite_partitions(spark, lake_root, staging, current.unionByName(batch_fact), touched)
+    months = _months(batch_fact)
+    current = _touching(read_fact(spark, lake_root), months)
+    return _rewrite_partitions(spark, lake_root, batch_tag, current.unionByName(batch_fact), months)
 
 
 def incremental_month_refresh(
@@ -300,7 +337,7 @@ def incremental_month_refresh(
     lo = F.lit(previous_cutoff).cast("timestamp_ntz")
     hi = F.lit(cutoff).cast("timestamp_ntz")
     batch = records.where((F.col("landed_at") >= lo) & (F.col("landed_at") < hi))
-    return apply_landing_batch(spark, batch, lake_root, _tag("refresh", previous_cutoff, cutoff))
+    return apply_landing_batch(spark, batch, lake_root, _tag("refresh", source_tag(raw_dir), previous_cutoff, cutoff))
 
 
 def merge_latest_versions(
@@ -311,18 +348,28 @@ def merge_latest_versions(
     Each id of the batch ends up once, as its latest landed version, if that
     version is in a census city, and is removed otherwise.  Rows of ids the
     batch does not mention are untouched; only partitions that gain or lose
-    rows are rewritten.
+    rows are rewritten.  When each id's latest version landed is kept beside
+    the fact, so an older batch that comes late replaces nothing newer.
     """
+    finish_rewrites(spark, lake_root)
+    if _is_applied(spark, lake_root, batch_tag):
+        return read_fact(spark, lake_root)
     cities = read_cities(spark, lake_root)
     latest = latest_by_key(batch, ["id"], "landed_at")
+    versions = lake_path(lake_root, "accidents/_versions")
+    if _path_exists(spark, versions):
+        known = spark.read.parquet(versions).groupBy("id").agg(F.max("landed_at").alias("known_at"))
+        latest = latest.join(known, "id", "left").where(
+            F.col("known_at").isNull() | (F.col("landed_at") >= F.col("known_at"))).drop("known_at")
+    # Equal times pass the test above, so a restart merges its batch again.
+    latest.select("id", "landed_at").write.mode("append").parquet(versions)
     new_rows = fact_from_view(accident_view(latest, cities))
     ids = latest.select(F.col("id").alias("accident_id"))
     fact = read_fact(spark, lake_root)
     hit = fact.select("accident_id", *PARTITION_COLUMNS).join(ids, "accident_id", "left_semi")
-    touched = hit.select(*PARTITION_COLUMNS).unionByName(new_rows.select(*PARTITION_COLUMNS)).distinct()
-    kept = _touching(fact, touched).join(ids, "accident_id", "left_anti")
-    staging = lake_path(lake_root, f"_staging/{batch_tag}")
-    return _rewrite_partitions(spark, lake_root, staging, kept.unionByName(new_rows), touched)
+    months = _months(hit.select(*PARTITION_COLUMNS).unionByName(new_rows.select(*PARTITION_COLUMNS)))
+    kept = _touching(fact, months).join(ids, "accident_id", "left_anti")
+    return _rewrite_partitions(spark, lake_root, batch_tag, kept.unionByName(new_rows), months)
 
 
 def upsert_accident_revisions(
@@ -342,7 +389,7 @@ def upsert_accident_revisions(
         cond = cond & (F.col("landed_at") < F.lit(landed_until).cast("timestamp_ntz"))
     batch = records.where(cond)
     return merge_latest_versions(
-        spark, batch, lake_root, _tag("upsert", landed_from or "start", landed_until or "end")
+        spark, batch, lake_root, _tag("upsert", source_tag(raw_dir), landed_from or "start", landed_until or "end")
     )
 
 
@@ -352,6 +399,7 @@ __all__ = [
     "check_raw_file_counts",
     "fact_month_slice",
     "fact_partition_sizes",
+    "gate_lake_quality",
     "gate_raw_file_counts",
     "incremental_month_refresh",
     "query_lake_sql",
@@ -432,9 +480,10 @@ def partition_file_report(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def compact_fact_partitions(
-    spark: SparkSession, lake_root: str, max_files: int = 8, tag: str = "compaction"
+    spark: SparkSession, lake_root: str, max_files: int = 8, small_bytes: int = 64 << 20
 ) -> DataFrame:
-    """Rewrite the fact partitions holding more than ``max_files`` files.
+    """Rewrite the fact partitions holding more than ``max_files`` files that
+    are smaller than ``small_bytes`` on average.
 
     Appends (streaming micro-batches, refresh batches) leave many small
     files per month; the chosen partitions are rewritten through the staged
@@ -449,16 +498,14 @@ def compact_fact_partitions(
             "the fact table is owned by a streaming file sink, whose commit log readers "
             "trust; compact a batch-published copy instead"
         )
+    finish_rewrites(spark, lake_root)
     report = partition_file_report(spark, lake_root)
-    crowded = report.where(F.col("files") > max_files).select(*PARTITION_COLUMNS)
-    content = _touching(read_fact(spark, lake_root), crowded)
-    staging = lake_path(lake_root, f"_staging/{_tag(tag, max_files)}")
-    _rewrite_partitions(spark, lake_root, staging, content, crowded)
+    crowded = _months(report.where((F.col("files") > max_files) & (F.col("bytes") < small_bytes * F.col("files"))))
+    if crowded:
+        _rewrite_partitions(spark, lake_root, "compaction", _touching(read_fact(spark, lake_root), crowded), crowded)
     return partition_file_report(spark, lake_root)
 
 
-def fact_partition_files(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Publish the lake, then report files, bytes and rows per fact partition."""
-    lake_root = lake_root or job_root(spark, raw_dir, "lake")
-    publish_lake(spark, RawZone.read(spark, raw_dir), lake_root)
+def fact_partition_files(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Files, bytes and rows per published fact partition."""
     return partition_file_report(spark, lake_root)

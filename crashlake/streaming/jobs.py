@@ -34,7 +34,7 @@ from crashlake.plans.accident_lake import (
     weather_from_records,
 )
 from crashlake.plans.audits import with_reasons
-from crashlake.plans.operations import apply_landing_batch
+from crashlake.plans.operations import apply_landing_batch, source_tag
 from crashlake.sources.files import table_path
 
 EPOCH_NTZ = _dt.datetime(1970, 1, 1)
@@ -98,9 +98,9 @@ def _ensure_fact_table(spark: SparkSession, lake_root: str) -> None:
         empty.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
-def _merge_batch(lake_root: str):
+def _merge_batch(lake_root: str, stream: str):
     def merge(batch: DataFrame, epoch: int) -> None:
-        apply_landing_batch(batch.sparkSession, batch, lake_root, f"stream-epoch-{epoch}")
+        apply_landing_batch(batch.sparkSession, batch, lake_root, f"stream-{stream}-epoch-{epoch}")
 
     return merge
 
@@ -125,8 +125,8 @@ def stream_fact_append(
     but the table belongs to the sink and gathers small files.
 
     ``mode="merge"``: each micro-batch is folded in with the staged
-    partition swap of ``apply_landing_batch``, tagged by its epoch, so a
-    replayed epoch reuses its staging and the result stays exactly once.
+    partition swap of ``apply_landing_batch``, tagged by its stream and
+    epoch, so a replayed epoch changes nothing and the result stays exactly once.
     Each batch rewrites the months it touches, which keeps files large and
     leaves a batch-owned table that refreshes, upserts and compaction can
     work on.
@@ -138,7 +138,7 @@ def stream_fact_append(
     if mode == "merge":
         _ensure_fact_table(spark, lake_root)
         _run(
-            landed.writeStream.foreachBatch(_merge_batch(lake_root))
+            landed.writeStream.foreachBatch(_merge_batch(lake_root, source_tag(checkpoint_dir)))
             .option("checkpointLocation", table_path(checkpoint_dir, "merge"))
         )
         return read_fact(spark, lake_root)

@@ -83,3 +83,12 @@ def test_surrogate_key_separates_parts(spark):
     partial = df.select(surrogate_key_if_complete("x", "y")).collect()
     assert partial[2][0] is None and partial[3][0] is not None
     assert df.select(F.min(surrogate_key("x", "y"))).first()[0] >= 0
+
+
+def test_text_that_is_almost_a_value_gives_null(spark):
+    from crashlake.functions.parsing import parse_local_timestamp, parse_number, parse_whole_number
+
+    row = spark.range(1).select(
+        parse_local_timestamp(F.lit("2019-12-31 23:59:60")), parse_local_timestamp(F.lit("2019-12-31 23:59:59\n")),
+        parse_number(F.lit("3.5\n")), parse_whole_number(F.lit("2.9999999999"))).first()
+    assert list(row) == [None] * 4

@@ -144,3 +144,37 @@ def test_refresh_restarted_after_a_stop_right_after_the_swap(spark, work, monkey
     # batch twice; the restart reuses the complete staging instead.
     got = operations.incremental_month_refresh(spark, raw, root, T0, T1).collect()
     assert_same_rows(got, _expected_fact(spark, raw, T1))
+
+
+def test_repeated_batches_keep_what_came_between(spark, work):
+    raw = _zone(spark, f"{work}/raw")
+    root = f"{work}/lake"
+    _publish_before(spark, raw, root, T0)
+    operations.incremental_month_refresh(spark, raw, root, T0, T1)
+    operations.incremental_month_refresh(spark, raw, root, T1, "2021-01-01 00:00:00")
+    want = operations.read_fact(spark, root).collect()
+    assert_same_rows(operations.incremental_month_refresh(spark, raw, root, T0, T1).collect(), want)
+    plan = operations._touching(operations.read_fact(spark, root), [(2018, 11), (None, None)])
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in text and "2018" in text
+
+
+def test_older_batch_replaces_nothing_newer(spark, work):
+    raw = _zone(spark, f"{work}/raw")
+    root = f"{work}/lake"
+    _publish_before(spark, raw, root, "2000-01-01 00:00:00")
+    operations.upsert_accident_revisions(spark, raw, root, T0, None)
+    got = operations.upsert_accident_revisions(spark, raw, root, None, T0).collect()
+    assert_same_rows(got, _latest_fact(spark, raw))
+
+
+def test_compaction_after_an_append_keeps_the_new_rows(spark, work):
+    raw = _zone(spark, f"{work}/raw")
+    root = f"{work}/lake"
+    _publish_before(spark, raw, root, "2030-01-01 00:00:00")
+    for _ in range(2):
+        rows = lake.read_fact(spark, root).where("year = 2018 AND month = 11")
+        rows.limit(1).write.mode("append").partitionBy("year", "month").parquet(f"{root}/accidents")
+        n = lake.read_fact(spark, root).count()
+        operations.compact_fact_partitions(spark, root, max_files=1)
+        assert lake.read_fact(spark, root).count() == n

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -17,11 +18,7 @@ CASES = [
     (accident_lake.conform_accident_types, accident_lake.CONFORM_ACCIDENT_TYPES_SQL),
     (accident_lake.accidents_enriched, accident_lake.ACCIDENTS_ENRICHED_SQL),
     (operations.refresh_lake, operations.REFRESH_LAKE_SQL),
-    (operations.check_lake_quality, operations.CHECK_LAKE_QUALITY_SQL),
     (operations.check_raw_file_counts, operations.CHECK_RAW_FILE_COUNTS_SQL),
-    (operations.fact_month_slice, operations.FACT_MONTH_SLICE_SQL),
-    (operations.fact_partition_sizes, operations.FACT_PARTITION_SIZES_SQL),
-    (operations.query_lake_sql, operations.QUERY_LAKE_SQL_SQL),
     (landing.land_raw_accidents, landing.LAND_RAW_ACCIDENTS_SQL),
     (analytics.accidents_by_state_year_condition, analytics.ACCIDENTS_BY_STATE_YEAR_CONDITION_SQL),
     (analytics.monthly_accident_counts, analytics.MONTHLY_ACCIDENT_COUNTS_SQL),
@@ -67,3 +64,25 @@ def test_job_matches_sql(spark, data_dir, folder, job, sql):
     if not os.path.isdir(raw):
         pytest.skip(f"{raw} is absent")
     assert_same_rows(job(spark, raw).collect(), duck_rows(raw, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_jobs_over_the_published_lake_match_sql_and_only_read(spark, data_dir, folder, work):
+    raw = f"{data_dir}/{folder}"
+    if not os.path.isdir(raw):
+        pytest.skip(f"{raw} is absent")
+    accident_lake.publish_lake(spark, accident_lake.RawZone.read(spark, raw), work)
+    files = {(p, os.path.getmtime(p)) for p in glob.glob(f"{work}/**/*.parquet", recursive=True)}
+    for job, sql in [
+        (operations.check_lake_quality, operations.CHECK_LAKE_QUALITY_SQL),
+        (operations.fact_month_slice, operations.FACT_MONTH_SLICE_SQL),
+        (operations.fact_partition_sizes, operations.FACT_PARTITION_SIZES_SQL),
+        (operations.query_lake_sql, operations.QUERY_LAKE_SQL_SQL),
+    ]:
+        assert_same_rows(job(spark, work).collect(), duck_rows(raw, sql))
+    assert sum(r.rows for r in operations.fact_partition_files(spark, work).collect()) > 0
+    failed = operations.check_lake_quality(spark, work, minimum=10**9).collect()
+    assert not any(r.passed for r in failed)
+    with pytest.raises(operations.GateFailed):
+        operations.gate_lake_quality(spark, work, minimum=10**9)
+    assert files == {(p, os.path.getmtime(p)) for p in glob.glob(f"{work}/**/*.parquet", recursive=True)}
