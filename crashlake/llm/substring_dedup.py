@@ -178,8 +178,9 @@ def drop_repeated_words(docs: DataFrame, text: str = "text", key: str = "doc_id"
     ranges = max(1, text_bytes(docs) // RANGE_BYTES)
     named = docs.filter("key is not null")
     anchors = stored(anchored_places(named, ranges, "text", "key"), "anchors")
-    # Both joins below shuffle the texts by the same key, so Spark does it once.
-    found = repeated_places(docs.join(anchors, "key"), ranges, "text", "key")
+    # Both joins shuffle the same texts by the same key, so Spark does it once.
+    # The tables of places grow with the corpus and are never broadcast.
+    found = repeated_places(named.join(anchors.hint("merge"), "key"), ranges, "text", "key")
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
 
@@ -205,7 +206,9 @@ def drop_repeated_words(docs: DataFrame, text: str = "text", key: str = "doc_id"
             n = np.diff(words.first)
             yield pa.RecordBatch.from_arrays([block["key"], pa.array(n), pa.array(n - np.diff(left)), pa.array(kept, pa.string())], names=schema.names)
 
-    return docs.join(found, "key", "left").select("key", "text", "spans").mapInArrow(cut, schema).withColumnRenamed("key", key)
+    rows = named.join(found.hint("merge"), "key", "left").select("key", "text", "spans")
+    rows = rows.unionByName(docs.filter("key is null").withColumn("spans", F.lit(None).cast("binary")))
+    return rows.mapInArrow(cut, schema).withColumnRenamed("key", key)
 
 
 def document_substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
