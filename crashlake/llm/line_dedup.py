@@ -70,7 +70,9 @@ def repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     repeated = stored(
         line_chunks(docs, text, key).groupBy("hash").agg(F.min(place).alias("original"), F.count("*").alias("n"))
         .filter(F.col("n") > 1).select("hash", "original"), "chunks")
-    chunks = line_chunks(docs, text, key, with_text=True).join(repeated, "hash")
+    # Stored, so that texts are shuffled once though they are needed twice.  The
+    # other side grows with the corpus and is never broadcast.
+    chunks = stored(line_chunks(docs, text, key, with_text=True).join(repeated.hint("merge"), "hash"), "repeated-chunks")
     originals = chunks.filter(place.eqNullSafe(F.col("original"))).groupBy("hash").agg(F.min("chunk").alias("bytes"))
     return (
         chunks.filter(~place.eqNullSafe(F.col("original"))).join(originals, "hash")
@@ -87,7 +89,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     """
     spans = repeated_chunks(docs, text, key).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"))
-    rows = rows.join(spans, F.col("own").eqNullSafe(F.col("key")), "left")
+    rows = rows.join(spans.hint("merge"), F.col("own").eqNullSafe(F.col("key")), "left")
     lines = F.split(F.col("row")[text], "\n", -1)
     left = F.filter(lines, lambda _, i: ~F.exists("spans", lambda s: (s["first"] <= i) & (i <= s["last"])))
     kept = rows.select("row", F.when(F.col("spans").isNotNull(), left).alias("left"))
