@@ -26,7 +26,7 @@ from crashlake.llm.words import SPACED, Words, blocks
 #: Words of a repeat, and of a block: a repeat always spans a whole block.
 REPEAT, ANCHOR = 13, 7
 #: Text whose windows one task compares, and text whose windows go together.
-RANGE_BYTES, SENT_BYTES = 32 << 20, 4 << 20
+RANGE_BYTES, SENT_BYTES = 10 << 20, 4 << 20
 
 _PACKED = "range int, hashes binary, keys binary, places binary"
 _SPANS = "key long, spans binary"
@@ -74,6 +74,8 @@ def _settle(sent: DataFrame, size: int, decide: Callable[..., np.ndarray], range
             first = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
             chosen[open_] = decide(first, np.diff(np.append(first, len(open_))), h[open_], keys[open_], source[open_])
         keys, places = keys[chosen], places[chosen]
+        order = np.lexsort([places, keys])  # small steps compress well
+        keys, places = keys[order], places[order]
         packed = _pack((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % ranges, np.zeros(len(keys), np.uint64), keys, places, 1)
         return pa.Table.from_batches([packed])
 
