@@ -122,17 +122,17 @@ def anchored_places(docs: DataFrame, ranges: int, text: str = "text", key: str =
             lead[np.where(best > 0, len(order) - best, -best)] = True
             open_ = np.sort(order[~shared | lead])
             done = np.sort(order[shared])
-            value = (h >> np.uint64(40)) & np.uint64(0x7FFFFE) | aligned
+            value = (h >> np.uint64(32)) & np.uint64(0x7FFFFFFE) | aligned
             yield _pack(np.concatenate([h[open_] % np.uint64(ranges), (keys[done] % ranges).astype(np.uint64)]).astype(np.int64),
-                        np.concatenate([value[open_], np.full(len(done), 0xFFFFFF, np.uint64)]),
-                        np.concatenate([keys[open_], keys[done]]), np.concatenate([places[open_], places[done]]), 3)
+                        np.concatenate([value[open_], np.full(len(done), 0xFFFFFFFF, np.uint64)]),
+                        np.concatenate([keys[open_], keys[done]]), np.concatenate([places[open_], places[done]]), 4)
 
     def decide(first, size, h, keys, source):
         block = np.maximum.reduceat(h & np.uint64(1), first) > 0
         several = np.minimum.reduceat(source, first) != np.maximum.reduceat(source, first)
         return np.repeat(block & several, size)
 
-    return _settle(docs.select(key, text).mapInArrow(send, _PACKED), 3, decide, ranges)
+    return _settle(docs.select(key, text).mapInArrow(send, _PACKED), 4, decide, ranges)
 
 
 def repeated_places(docs: DataFrame, ranges: int, text: str = "text", key: str = "doc_id") -> DataFrame:
