@@ -176,19 +176,21 @@ def drop_repeated_words(docs: DataFrame, text: str = "text", key: str = "doc_id"
     key are copies of one document.  Rows without a key lose nothing, and a
     null text has no words.
     """
-    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ranges = max(1, text_bytes(docs) // RANGE_BYTES)
+    docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("content"))
+    ranges = max(1, text_bytes(docs, "content") // RANGE_BYTES)
     named = docs.filter("key is not null")
-    anchors = stored(anchored_places(named, ranges, "text", "key"), "anchors")
+    anchors = stored(anchored_places(named, ranges, "content", "key"), "anchors")
     # Both joins shuffle the same texts by the same key, so Spark does it once.
+    # It sees that only if both sides rename the same columns, hence "content":
+    # an alias that keeps its name is dropped from one side.
     # The tables of places grow with the corpus and are never broadcast.
-    found = repeated_places(named.join(anchors.hint("merge"), "key"), ranges, "text", "key")
+    found = repeated_places(named.join(anchors.hint("merge"), "key"), ranges, "content", "key")
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            words = Words(block["text"], SPACED)
+        for block in blocks(batches, "content"):
+            words = Words(block["content"], SPACED)
             gone = np.zeros(len(words) + 1, np.int32)
             for i, spans in enumerate(block["spans"].to_pylist()):
                 if spans:
@@ -208,7 +210,7 @@ def drop_repeated_words(docs: DataFrame, text: str = "text", key: str = "doc_id"
             n = np.diff(words.first)
             yield pa.RecordBatch.from_arrays([block["key"], pa.array(n), pa.array(n - np.diff(left)), pa.array(kept, pa.string())], names=schema.names)
 
-    rows = named.join(found.hint("merge"), "key", "left").select("key", "text", "spans")
+    rows = named.join(found.hint("merge"), "key", "left").select("key", "content", "spans")
     rows = rows.unionByName(docs.filter("key is null").withColumn("spans", F.lit(None).cast("binary")))
     return rows.mapInArrow(cut, schema).withColumnRenamed("key", key)
 
