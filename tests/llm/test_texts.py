@@ -130,6 +130,24 @@ def test_base_scores(spark, docs, rows):
         assert abs(got[i].base_score - want) < 1e-6 and got[i].score < 0
 
 
+def test_network_gradients():
+    """Gradients equal the change of the loss along a random direction."""
+    rng = np.random.default_rng(1)
+    model, half = lm_scoring.AttentionModel, lm_scoring.WINDOW // 2
+    w = {k: x.astype(float) for k, x in model.start(4, 8, np.ones(16)).items()}
+    seen, target = rng.integers(0, 16, (5, 2 * half)), rng.integers(0, 16, (5, half))
+    text = np.sort(rng.integers(0, 2, seen.shape), axis=1)
+
+    def loss(w):
+        h, _ = model.attend(w, seen, text)
+        return -sum(logs.sum() for *_, logs in model.choices(w, h.reshape(-1, 8), target.ravel())) / target.size
+
+    for name, g in model.gradients(w, seen, text, target).items():
+        step = rng.normal(size=g.shape) * 1e-4
+        change = loss({**w, name: w[name] + step}) - loss({**w, name: w[name] - step})
+        assert abs(change / 2 - (g * step).sum()) < 1e-9, name
+
+
 def test_disguised_insults(spark):
     rng = random.Random(1)
     plain = ["river", "stone", "window", "garden", "letter", "market", "winter", "yellow"]
