@@ -429,11 +429,13 @@ def stratified_accident_sample(
 ) -> DataFrame:
     """Each raw row kept independently with probability ``fraction``.
 
-    Bernoulli sampling inside each task: no shuffle, every state sampled at
-    the same rate, and the same seed over the same input repeats the sample.
+    A hash of the seed and the row's place in its file decides, so there is no
+    shuffle, every state is sampled at the same rate, and the same seed over the
+    same files repeats the sample however they are split into tasks.
     """
     records = RawZone.read(spark, raw_dir).records
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return records.filter(F.pmod(place, F.lit(1 << 30)) < fraction * (1 << 30)).select(
         "id", "landed_at", "state", "city", "start_time", "severity"
     )
 

@@ -149,3 +149,17 @@ def test_hotspots_cover_every_located_row(spark, raw):
     got = models.hotspot_clusters(spark, raw, k=5).collect()
     assert len(got) == 5
     assert sum(r.accidents for r in got) == located
+
+
+def test_sample_does_not_depend_on_file_splits(spark, raw):
+    def sample(split_bytes):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        rows = analytics.stratified_accident_sample(spark, raw, 0.1).collect()
+        return sorted(map(str, rows))
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        whole, split = sample("128m"), sample("64k")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert whole and whole == split
