@@ -1,104 +1,90 @@
 """Removal of line passages that other documents have already.
 
-Lines are grouped into chunks whose ends depend only on the last two lines, so
-a passage is cut alike wherever it stands.  Chunks of several lines that occur
-more than once are compared byte by byte, and only the first one stays.
+A passage is two or more successive lines.  It stands at an earlier place when
+all its pairs of neighbours do, so comparing pairs finds every repeated
+passage to its full length, wherever it begins and however short it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.llm.tables import documents, stored
-from crashlake.llm.words import LINES, Words, blocks, mixed, powers
+from crashlake.llm.words import LINES, Words, blocks, text_buffers
 
-#: A chunk ends after one in this many lines.
-CHUNK_LINES = 4
 
+def line_pairs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Each line that isn't empty with the next such line of its text.
 
-def line_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id", with_text: bool = False) -> DataFrame:
-    """Chunks of two or more lines that aren't empty.
-
-    ``hash`` is of the lines; ``first`` and ``last`` are line numbers from 0,
-    empty lines counted.  The text of a chunk runs from its first line to its
-    last.
+    ``hash`` is a 128-bit digest of all bytes from the first line to the last,
+    empty lines between them included, so equal digests mean equal passages.
+    ``first`` and ``last`` are line numbers from 0, empty lines counted.
     """
-    fields = [T.StructField("key", docs.schema[key].dataType), T.StructField("hash", T.LongType()),
-              T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())]
-    schema = T.StructType(fields + [T.StructField("chunk", T.BinaryType())] * with_text)
+    schema = T.StructType([
+        T.StructField("key", docs.schema[key].dataType), T.StructField("hash", T.BinaryType()),
+        T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             lines = Words(block[text], LINES)
-            if not len(lines):
-                continue
-            h, row = lines.hashes, lines.row
-            head = np.append(True, row[1:] != row[:-1])
-            before = np.where(head, np.uint64(0), np.append(np.uint64(0), h[:-1]))
-            end = mixed(h + before * np.uint64(31)) % np.uint64(CHUNK_LINES) == 0
-            end |= np.append(head[1:], True)
-            stop = np.flatnonzero(end)
-            start = np.append(0, stop[:-1] + 1)
-            start, stop = start[stop > start], stop[stop > start]
-            # A chunk's hash is that of its lines, by their place from its end.
-            weighted = np.append(np.uint64(0), np.cumsum(h * powers(np.uint64(31), len(h))))
-            back = powers(np.uint64(pow(31, -1, 2**64)), len(h))
-            whole = mixed((weighted[stop + 1] - weighted[start]) * back[start] + (stop - start).astype(np.uint64))
+            row = lines.row
+            at = np.flatnonzero(row[1:] == row[:-1])
             breaks = np.append(0, np.cumsum(lines.data == 10))
             # Breaks before each text begins don't count.
-            begins = np.append(0, np.cumsum(pa.compute.fill_null(pa.compute.binary_length(block[text]), 0).to_numpy(zero_copy_only=False)))
-            number = breaks[lines.start] - breaks[begins[row]]
-            columns = [block[key].take(pa.array(row[start])), pa.array(whole.view(np.int64)),
-                       pa.array(number[start].astype(np.int32)), pa.array(number[stop].astype(np.int32))]
-            if with_text:
-                data = lines.data.tobytes()
-                columns.append(pa.array([data[a:b] for a, b in zip(lines.start[start].tolist(), lines.stop[stop].tolist())], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            number = (breaks[lines.start] - breaks[text_buffers(block[text])[1][row]]).astype(np.int32)
+            data = lines.data.tobytes()
+            hashes = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(lines.start[at].tolist(), lines.stop[at + 1].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [block[key].take(pa.array(row[at])), pa.array(hashes, pa.binary()), pa.array(number[at]), pa.array(number[at + 1])], names=schema.names)
 
-    return docs.select(F.col(key), F.col(text)).mapInArrow(cut, schema)
+    return docs.select(F.col(key), F.col(text)).mapInArrow(pair, schema)
 
 
-def repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Chunks that equal an earlier one (by key, then line), with their lines."""
+def repeated_pairs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Pairs that equal an earlier one (by key, then line), with their lines."""
     place = F.struct("key", "first")
+    pairs = line_pairs(docs, text, key)
     repeated = stored(
-        line_chunks(docs, text, key).groupBy("hash").agg(F.min(place).alias("original"), F.count("*").alias("n"))
-        .filter(F.col("n") > 1).select("hash", "original"), "chunks")
-    # Stored, so that texts are shuffled once though they are needed twice.  The
-    # other side grows with the corpus and is never broadcast.
-    chunks = stored(line_chunks(docs, text, key, with_text=True).join(repeated.hint("merge"), "hash"), "repeated-chunks")
-    originals = chunks.filter(place.eqNullSafe(F.col("original"))).groupBy("hash").agg(F.min("chunk").alias("bytes"))
-    return (
-        chunks.filter(~place.eqNullSafe(F.col("original"))).join(originals, "hash")
-        .filter(F.col("chunk") == F.col("bytes")).select("key", "first", "last")
-    )
+        pairs.groupBy("hash").agg(F.min(place).alias("original"), F.count("*").alias("n")).filter(F.col("n") > 1).select("hash", "original"), "pairs")
+    # The repeated pairs grow with the corpus and are never broadcast.
+    return stored(
+        pairs.join(repeated.hint("merge"), "hash").filter(~place.eqNullSafe(F.col("original"))).select("key", "first", "last"), "repeated-pairs")
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", count: str | None = None) -> DataFrame:
-    """The input rows without line passages that an earlier document has.
+    """The input rows without line passages that stand at an earlier place.
 
-    Rows that share a key count as one document, and so do those without a
-    key.  Null texts stay null.  ``count`` names a column for the number of
-    lines removed.
+    Some copy of every line stays.  Rows that share a key count as one
+    document, and so do those without a key.  Null texts stay null.  ``count``
+    names a column for the number of lines removed.
     """
-    spans = repeated_chunks(docs, text, key).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"))
-    rows = rows.join(spans.hint("merge"), F.col("own").eqNullSafe(F.col("key")), "left")
-    lines = F.split(F.col("row")[text], "\n", -1)
-    left = F.filter(lines, lambda _, i: ~F.exists("spans", lambda s: (s["first"] <= i) & (i <= s["last"])))
-    kept = rows.select("row", F.when(F.col("spans").isNotNull(), left).alias("left"))
-    new = F.when(F.col("left").isNull(), F.col("row")[text]).otherwise(F.array_join("left", "\n"))
-    columns = [(new if c == text else F.col("row")[c]).alias(c) for c in docs.columns]
-    if count:
-        removed = F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).cast("long")
-        columns.append(F.when(F.col("left").isNull(), F.lit(0).cast("long")).otherwise(removed).alias(count))
-    return kept.select(*columns)
+    spans = repeated_pairs(docs, text, key).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
+    rows = docs.join(spans.withColumnRenamed("key", "_key").hint("merge"), F.col(key).eqNullSafe(F.col("_key")), "left").select(*docs.columns, "_spans")
+    schema = T.StructType([*docs.schema, *([T.StructField(count, T.LongType())] if count else [])])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text):
+            texts = block[text].cast(pa.binary()).to_pylist()
+            removed = np.zeros(len(texts), np.int64)
+            for i in np.flatnonzero(pc.is_valid(block["_spans"]).to_numpy(zero_copy_only=False)).tolist():
+                if texts[i] is None:
+                    continue
+                gone = {n for s in block["_spans"][i].as_py() for n in range(s["first"], s["last"] + 1)}
+                lines = texts[i].split(b"\n")
+                left = [x for n, x in enumerate(lines) if n not in gone]
+                texts[i], removed[i] = b"\n".join(left), len(lines) - len(left)
+            new = {text: pa.array(texts, pa.binary()).cast(block[text].type, safe=False), count: pa.array(removed)}
+            yield pa.RecordBatch.from_arrays([new[c] if c in new else block[c] for c in schema.names], names=schema.names)
+
+    return rows.mapInArrow(cut, schema)
 
 
 def document_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

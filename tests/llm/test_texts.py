@@ -102,6 +102,28 @@ def test_repeated_lines_go_and_the_rest_stays(spark):
     assert got[2].gone >= 25 and got[2].text.startswith("other\n\nlines\n") and got[2].text.endswith("end")
 
 
+def test_short_repeated_passages_go_whole(spark):
+    """A line goes if it and a neighbour stand together at an earlier place."""
+    rng = random.Random(8)
+    source = [f"shared line {i}" for i in range(300)]
+    rows = [(0, "\n".join(source))]
+    for i in range(1, 60):
+        at, n = rng.randrange(290), rng.choice([1, 2, 3, 4, 5, 6])
+        own = [f"own line {i} {k}" for k in range(6)]
+        rows.append((i, "\n".join(own[:3] + source[at : at + n] + own[3:])))
+    rows.append((60, "twice\ntwice\ntwice"))
+    seen, want = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for k, both in enumerate(zip(lines, lines[1:])):
+            gone |= {k, k + 1} if both in seen else set()
+            seen.add(both)
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.text, r.gone) for r in line_dedup.drop_repeated_lines(frame, count="gone").collect()}
+    assert got == want and sum(n for _, n in want.values()) > 100
+
+
 def test_packing_round_trip(docs, rows):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     plain = Tokenizer.from_file(path)
