@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from crashlake.llm import (
     chat, decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, toxicity,
 )
@@ -124,6 +125,15 @@ def test_short_repeated_passages_go_whole(spark):
     assert got == want and sum(n for _, n in want.values()) > 100
 
 
+def test_copied_text_leaves_no_remnant(spark):
+    """Copies, with and without other copied texts around them, go whole."""
+    texts = ["\n".join(f"text {t} line {i}" for i in range(12)) for t in range(40)]
+    rows = list(enumerate(texts + texts + [a + "\n" + b for a, b in zip(texts, texts[1:])]))
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_known_lines(spark, docs, "").collect()}
+    assert left == dict(enumerate(texts))
+
+
 def test_packing_round_trip(docs, rows):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     plain = Tokenizer.from_file(path)
