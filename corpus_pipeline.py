@@ -17,7 +17,7 @@ from crashlake.llm.decontamination import contamination
 from crashlake.llm.line_dedup import drop_repeated_lines
 from crashlake.llm.near_dedup import near_duplicates
 from crashlake.llm.packing import pack_pieces, token_pieces
-from crashlake.llm.tables import documents, stored
+from crashlake.llm.tables import ROW, documents, stored, told_apart
 from crashlake.llm.toxicity import fit_toxicity, score_toxicity
 
 #: Texts that score this much go.
@@ -41,16 +41,17 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group that shares four fifths of its
     five-word shingles."""
-    named = docs.filter("doc_id is not null")
-    found = near_duplicates(named, shingle=5, similarity=0.8)
-    others = found.filter(F.col("doc_id") != F.col("component")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = told_apart(docs)
+    found = near_duplicates(rows, shingle=5, similarity=0.8, key=ROW)
+    others = found.filter(F.col(ROW) != F.col("component")).select(ROW)
+    return rows.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which benchmark items make up less than a twentieth."""
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = told_apart(docs)
+    found = contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=ROW)
+    return rows.join(found.filter("contaminated").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

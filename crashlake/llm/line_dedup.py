@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.llm.tables import documents, stored
+from crashlake.llm.tables import ROW, documents, stored, told_apart
 from crashlake.llm.words import LINES, Words, blocks, text_buffers
 
 
@@ -56,18 +56,19 @@ def repeated_pairs(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         pairs.groupBy("hash").agg(F.min(place).alias("original"), F.count("*").alias("n")).filter(F.col("n") > 1).select("hash", "original"), "pairs")
     # The repeated pairs grow with the corpus and are never broadcast.
     return stored(
-        pairs.join(repeated.hint("merge"), "hash").filter(~place.eqNullSafe(F.col("original"))).select("key", "first", "last"), "repeated-pairs")
+        pairs.join(repeated.hint("merge"), "hash").filter(place != F.col("original")).select("key", "first", "last"), "repeated-pairs")
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", count: str | None = None) -> DataFrame:
     """The input rows without line passages that stand at an earlier place.
 
-    Some copy of every line stays.  Rows that share a key count as one
-    document, and so do those without a key.  Null texts stay null.  ``count``
-    names a column for the number of lines removed.
+    Some copy of every line stays.  ``key`` only orders the rows: those without
+    one or with the same one are texts of their own.  Null texts stay null.
+    ``count`` names a column for the number of lines removed.
     """
-    spans = repeated_pairs(docs, text, key).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-    rows = docs.join(spans.withColumnRenamed("key", "_key").hint("merge"), F.col(key).eqNullSafe(F.col("_key")), "left").select(*docs.columns, "_spans")
+    rows = told_apart(docs, key)
+    spans = repeated_pairs(rows, text, ROW).groupBy(F.col("key").alias(ROW)).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    rows = rows.join(spans.hint("merge"), ROW, "left").select(*docs.columns, "_spans")
     schema = T.StructType([*docs.schema, *([T.StructField(count, T.LongType())] if count else [])])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: The column that tells rows apart.
+ROW = "_row"
+
+
+def told_apart(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows with a column ``_row`` that is never null, doesn't repeat and
+    orders them by ``key``.
+
+    It is the key itself if every row has its own.  Otherwise rows are numbered
+    in a stored table, so that each keeps its number however often it is read.
+    """
+    shared = docs.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1))
+    if shared.isEmpty():
+        return docs.withColumn(ROW, F.col(key))
+    # The first numbers only spread rows of the same key over many tasks.
+    number = F.monotonically_increasing_id()
+    return stored(docs.withColumn(ROW, number).repartitionByRange(key, ROW).sortWithinPartitions(key, ROW).withColumn(ROW, number), "rows")
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 

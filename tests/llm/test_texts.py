@@ -134,6 +134,20 @@ def test_copied_text_leaves_no_remnant(spark):
     assert left == dict(enumerate(texts))
 
 
+def test_rows_without_their_own_key_are_judged_alone(spark, work):
+    texts = ["\n".join(f"text {t} line {i}" for i in range(12)) for t in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, "new\n" + texts[0]), (7, texts[2]), (7, texts[2] + "\nend"), (7, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs.coalesce(1)).collect())
+    assert got == Counter([(None, texts[0]), (None, texts[1]), (None, "new"), (7, texts[2]), (7, "end"), (7, texts[3])])
+
+    spark.createDataFrame([(1, texts[1])], "item_id long, text string").write.parquet(f"{work}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])], "doc_id long, text string")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, work)
+    assert sorted(r.text for r in once.collect()) == texts
+    assert sorted(r.text for r in corpus_pipeline.drop_contaminated(spark, once, work).collect()) == [texts[0], *texts[2:]]
+
+
 def test_packing_round_trip(docs, rows):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     plain = Tokenizer.from_file(path)
