@@ -37,8 +37,18 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     Returns ``tree``, ``leaf``, ``node`` and ``above``, the number of messages
     between node and leaf.  Nodes are unique within a tree; a message whose
     parent is missing starts a tree of its own, and replies in a circle, which
-    no root reaches, are left out.
+    no root reaches, are left out.  Messages with a null ``tree`` form one tree.
     """
+    return _paths(_held(messages), branches).withColumn("tree", F.col("tree")["tree"])
+
+
+def _held(messages: DataFrame) -> DataFrame:
+    """Messages with ``tree`` inside a struct, which is never null and so
+    joins like any other key."""
+    return messages.withColumn("tree", F.struct("tree"))
+
+
+def _paths(messages: DataFrame, branches: int) -> DataFrame:
     nodes = messages.select("tree", "node", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     known = nodes.select("tree", F.col("node").alias("up"), F.lit(True).alias("known"))
     reach = nodes.join(known, ["tree", "up"], "left").select(
@@ -73,7 +83,8 @@ def format_paths(messages: DataFrame, branches: int = 1, learned_role: str = "as
     has the start (from 0) and length, in characters, of the texts of
     ``learned_role``, the ones a model is to learn.
     """
-    paths = reply_paths(messages, branches)
+    messages = _held(messages)
+    paths = _paths(messages, branches)
     role, text = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     turns = paths.join(messages.select("tree", "node", "role", "text"), ["tree", "node"]).select(
         "tree", "leaf", "above", role.alias("role"), F.concat(F.lit("<turn "), role, F.lit(">\n")).alias("head"), text.alias("body"))
@@ -82,7 +93,7 @@ def format_paths(messages: DataFrame, branches: int = 1, learned_role: str = "as
     turns = turns.withColumn("start", F.sum(size).over(before) - size + F.char_length("head"))
     turn = F.struct("start", F.char_length("body").alias("length"), (F.col("role") == learned_role).alias("learn"), F.concat("head", "body", F.lit(END)).alias("turn"))
     return turns.groupBy("tree", "leaf").agg(F.array_sort(F.collect_list(turn)).alias("turns")).select(
-        "tree", "leaf", F.array_join("turns.turn", "").alias("formatted"),
+        F.col("tree")["tree"].alias("tree"), "leaf", F.array_join("turns.turn", "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["learn"]), lambda t: F.struct(t["start"], t["length"])).alias("loss"))
 
 

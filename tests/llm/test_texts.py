@@ -239,6 +239,14 @@ def test_reply_tree(spark):
     assert chat.reply_paths(frame, branches=9).select("tree", "leaf").distinct().count() == 3
 
 
+def test_conversation_without_an_id(spark):
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (3, 0, "user", "bye")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.formatted_conversations(frame).collect()}
+    assert got == {None: (2, 5), 3: (1, 0)}
+    assert chat.reply_paths(chat.conversation_replies(frame)).filter("tree is null").count() == 2
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(none).count() == 0
