@@ -209,6 +209,18 @@ def test_disguised_insults(spark):
     assert (model.score(model.weigh(pa.array(texts), {})) >= 0.3).tolist() == [True] * 4 + [False] * 3
 
 
+def test_more_disguises(spark):
+    """Signs at the end, doubled letters, gaps, long stretches, and a word of
+    one letter before a spaced insult.  Texts and the insult are made up."""
+    rng = random.Random(2)
+    plain = ["a", "river", "stone", "window", "garden", "letter", "market", "winter", "yellow"]
+    rows = [(i, " ".join(rng.choices(plain, k=20) + ["mudface"] * (i % 4 == 0) + rng.choices(plain, k=2))) for i in range(400)]
+    model = toxicity.fit_toxicity(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int"))
+    texts = ["one mudfac3", "muddface", "mud-face", "mudf" + 90 * "a" + "ce", "a m u d f a c e", "5tone gardenn let-ter a w i n t e r!"]
+    assert (model.score(model.weigh(pa.array(texts), {})) >= 0.3).tolist() == [True] * 5 + [False]
+
+
 def test_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language_id.fit_language_filter(docs.filter("doc_id % 2 = 0"))
