@@ -9,7 +9,9 @@ Sketches only propose groups; links are confirmed on whole shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,10 @@ from crashlake.llm.words import SPACED, Words, blocks, mixed
 #: Bins of a sketch; each keeps 16 bits of its least shingle hash, 0 if empty.
 BINS = 64
 #: A pair at the threshold stays together in a tree with probability
-#: threshold ** levels; this many trees miss one in a million.
+#: threshold ** (levels - 1), as the first level is the tree.  Documents get so many trees at first, and further ones
+#: until all their trees together miss a pair with at most this probability.
 TREES = 16
+MISSED = 1e-6
 #: Levels that every node has, and the deepest.
 LEVELS, DEEPEST = 3, 12
 #: Documents of a node that are all compared with each other.
@@ -75,14 +79,14 @@ def sketches(h: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out.reshape(-1, BINS)
 
 
-def tree_paths(sketch: np.ndarray) -> np.ndarray:
+def tree_paths(sketch: np.ndarray, trees: range = range(TREES)) -> np.ndarray:
     """Documents by trees by levels: the hash in each chosen bin.  An empty bin
     takes the hash of the next one that isn't."""
     full = sketch.copy()
     for step in (1 << k for k in range(BINS.bit_length())):
         full = np.where(full == 0, np.roll(full, -step, axis=1), full)
     rng = np.random.default_rng(11)
-    chosen = np.stack([rng.permutation(BINS)[:DEEPEST] for _ in range(TREES)])
+    chosen = np.stack([rng.permutation(BINS)[:DEEPEST] for _ in range(trees.stop)])[trees.start :]
     return full[:, chosen]
 
 
@@ -91,13 +95,14 @@ def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b) & (a > 0)).sum(axis=-1) / np.maximum(((a > 0) | (b > 0)).sum(axis=-1), 1)
 
 
-def _proposals(path: np.ndarray, sketch: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _proposals(path: np.ndarray, sketch: np.ndarray, least: float, depth: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of one node list, sorted by path: pairs that hold together all
-    groups of similar sketches."""
+    groups of similar sketches.  ``depth`` takes the levels of each row."""
     todo = [(np.arange(len(path)), LEVELS)]
     while todo:
         rows, level = todo.pop()
         # Cut the rows where the first levels of their paths differ.
+        depth[rows] = level
         keys = path[rows, :level]
         ends = np.flatnonzero(np.append((keys[1:] != keys[:-1]).any(axis=1), True)) + 1
         starts = np.append(0, ends[:-1])
@@ -111,22 +116,49 @@ def _proposals(path: np.ndarray, sketch: np.ndarray, least: float) -> Iterator[t
             if len(node) > NODE and level < DEEPEST:
                 todo.append((node, level + 1))
                 continue
-            for at in range(0, len(node), NODE):  # more only if twelve hashes agree
-                part = np.append(node[:1], node[at + (at == 0) : at + NODE])
-                left = np.arange(len(part))
-                while len(left) > 1:  # walk through the similar ones of each in turn
-                    queue, left = [left[0]], left[1:]
-                    while queue and len(left):
-                        i = queue.pop()
-                        near = alike(sketch[part[left]], sketch[part[i]]) >= least
-                        yield np.full(near.sum(), part[i]), part[left[near]]
-                        queue += left[near].tolist()
-                        left = left[~near]
+            left = np.arange(len(node))  # more than a node's only if all levels agree
+            while len(left) > 1:  # walk through the similar ones of each in turn
+                queue, left = [left[0]], left[1:]
+                while queue and len(left):
+                    i = queue.pop()
+                    near = alike(sketch[node[left]], sketch[node[i]]) >= least
+                    yield np.full(near.sum(), node[i]), node[left[near]]
+                    queue += left[near].tolist()
+                    left = left[~near]
 
 
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of keys that join all documents whose sketches are
-    similar and meet in a node of some tree."""
+    similar and meet in a node of some tree.
+
+    Documents in crowded nodes branch on for more levels, which parts more
+    similar pairs, so they get further trees.  A pair is missed no more often
+    than the trees of either document say.
+    """
+    # What a tree of the first levels only adds to the log of missing a pair.
+    flat = _parted(similarity)[LEVELS]
+    links, sets, missed = [], sets.select("key", "sketch"), None
+    trees = range(max(TREES, math.ceil(math.log(MISSED) / flat)))
+    while True:
+        found = stored(_planted(sets, similarity, trees), "proposals")
+        links.append(found.filter("b is not null").select("a", "b"))
+        deep = found.filter("b is null").groupBy(F.col("a").alias("key")).agg(F.sum("miss").alias("more"))
+        now = deep if missed is None else missed.join(deep, "key", "left").select("key", (F.col("missed") + F.coalesce("more", F.lit(0.0))).alias("more"))
+        missed = stored(now.select("key", (F.col("more") + len(trees) * flat).alias("missed")).filter(F.col("missed") > math.log(MISSED)), "missed")
+        if missed.isEmpty():
+            return reduce(DataFrame.unionByName, links).distinct()
+        sets = stored(sets.join(missed.select("key"), "key"), "crowded")
+        trees = range(trees.stop, trees.stop + 2 * TREES)
+
+
+def _parted(similarity: float) -> list[float]:
+    """The log of the chance that a tree parts a pair, by levels."""
+    return [0.0, 0.0, *(math.log(1 - min(similarity, 0.999) ** (level - 1)) for level in range(2, DEEPEST + 1))]
+
+
+def _planted(sets: DataFrame, similarity: float, trees: range) -> DataFrame:
+    """Links ``a``, ``b`` from some trees.  Rows without ``b`` tell by how much
+    the log of missing a pair of ``a`` exceeds that of the first levels."""
     key = sets.schema["key"].dataType
     rows = T.StructType([T.StructField("path", T.BinaryType()), T.StructField("key", key), T.StructField("sketch", T.BinaryType())])
 
@@ -135,12 +167,14 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
                 sketch = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint16).reshape(-1, BINS)
-                for tree, path in enumerate(tree_paths(sketch).transpose(1, 0, 2)):
+                for tree, path in zip(trees, tree_paths(sketch, trees).transpose(1, 0, 2)):
                     path = np.concatenate([np.full((len(path), 1), tree, np.uint16), path], axis=1).byteswap()
                     yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in path], pa.binary()), part["key"], part["sketch"]], names=rows.names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
+        cut = False
+        miss = np.array(_parted(similarity))
         batches = iter(batches)
         more = True
         while more:
@@ -154,21 +188,28 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
             path = np.frombuffer(b"".join(table["path"].to_pylist()), np.uint16).reshape(len(table), -1)
             done = len(table)
             if more:  # the last node may go on in the next batch
-                same = (path[:, : LEVELS + 1] == path[-1, : LEVELS + 1]).all(axis=1)
+                same = (path[:, :LEVELS] == path[-1, :LEVELS]).all(axis=1)
                 tail = int(np.argmin(same[::-1])) if not same.all() else len(same)
                 done -= tail if tail <= 4 * NODE else 0
             held = table.slice(done) if done < len(table) else None
             if done:
                 sketch = np.frombuffer(b"".join(table["sketch"].slice(0, done).to_pylist()), np.uint16).reshape(-1, BINS)
-                found = list(_proposals(path[:done], sketch, similarity - SLACK))
+                before, cut = cut, more and done == len(table)
+                depth = np.full(done, LEVELS)
+                found = list(_proposals(path[:done], sketch, similarity - SLACK, depth))
+                # Rows beside a cut haven't met all of their node.
+                depth[: NODE * before] = DEEPEST
+                depth[done - min(done, NODE * cut) :] = DEEPEST
+                deep = np.flatnonzero(depth > LEVELS)
                 a, b = (np.concatenate([p[i] for p in found]).astype(np.int64) for i in (0, 1))
                 keys = table["key"].combine_chunks()
-                yield pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b)), pa.nulls(len(a), pa.float64())], names=links.names)
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(deep)), pa.nulls(len(deep), keys.type), pa.array(miss[depth[deep]] - miss[LEVELS])], names=links.names)
 
-    links = T.StructType([T.StructField("a", key), T.StructField("b", key)])
+    links = T.StructType([T.StructField("a", key), T.StructField("b", key), T.StructField("miss", T.DoubleType())])
     # Sorting by path makes the nodes; ranges may cut a large one deep down.
-    nodes = sets.select("key", "sketch").mapInArrow(plant, rows).repartitionByRange("path").sortWithinPartitions("path")
-    return nodes.mapInArrow(compare, links).distinct()
+    nodes = sets.mapInArrow(plant, rows).repartitionByRange("path").sortWithinPartitions("path")
+    return nodes.mapInArrow(compare, links)
 
 
 def _confirmed(h: np.ndarray, first: np.ndarray, similarity: float, sides: np.ndarray) -> list[tuple[int, int]]:

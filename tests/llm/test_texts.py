@@ -65,6 +65,19 @@ def test_near_duplicates(docs, rows):
     assert got == {i: (len(sets[i]), root(i)) for i in sets}
 
 
+def test_near_copies_in_a_crowd_are_proposed(spark):
+    """Texts of one template crowd the nodes; each has a copy at the threshold."""
+    rng = np.random.default_rng(3)
+    n, bins = 10000, near_dedup.BINS
+    one = np.where(rng.random((n, bins)) < 0.59, rng.integers(1, 65536, bins), rng.integers(1, 65536, (n, bins))).astype(np.uint16)
+    changed = rng.random((n, bins)).argsort(axis=1) < 12
+    two = np.where(changed, rng.integers(1, 65536, (n, bins)), one).astype(np.uint16)
+    rows = [(i, s.tobytes()) for i, s in enumerate(np.concatenate([one, two]))]
+    links = near_dedup.candidate_links(spark.createDataFrame(rows, "key long, sketch binary"), 0.8)
+    found = {(min(a, b), max(a, b)) for a, b in links.collect()}
+    assert sum((i, i + n) not in found for i in range(n)) == 0
+
+
 def test_repeated_words(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
