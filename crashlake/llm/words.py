@@ -120,6 +120,16 @@ class Words:
         whole = self.data.tobytes()
         return [whole[a:b] for a, b in zip(self.start[which].tolist(), self.stop[which].tolist())]
 
+    def joined(self, keep: np.ndarray) -> list[str]:
+        """Each text as its chosen words, joined by one space."""
+        left = np.append(0, np.cumsum(keep))[self.first]
+        size = (self.stop - self.start + 1)[keep]
+        ends = np.append(0, np.cumsum(size))
+        data = np.append(self.data, np.uint8(32))[np.arange(ends[-1]) + np.repeat(self.start[keep] - ends[:-1], size)]
+        data[ends[1:] - 1] = 32
+        whole = data.tobytes()
+        return [whole[a : max(a, b - 1)].decode("utf-8", "replace") for a, b in zip(ends[left[:-1]].tolist(), ends[left[1:]].tolist())]
+
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text."""
