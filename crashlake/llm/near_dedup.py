@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +35,8 @@ MISSED = 1e-6
 LEVELS, DEEPEST = 3, 12
 #: Documents of a node that are all compared with each other.
 NODE = 256
-#: Documents whose whole sets meet in one group.
-GROUP = 1024
+#: Documents whose whole sets meet in one group, and their shingles.
+GROUP, GROUP_SHINGLES = 1024, 4 << 20
 #: How far below the true similarity a sketch may put a pair: 3.5 deviations.
 SLACK = 0.16
 
@@ -95,9 +96,11 @@ def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b) & (a > 0)).sum(axis=-1) / np.maximum(((a > 0) | (b > 0)).sum(axis=-1), 1)
 
 
-def _proposals(path: np.ndarray, sketch: np.ndarray, least: float, depth: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of one node list, sorted by path: pairs that hold together all
-    groups of similar sketches.  ``depth`` takes the levels of each row."""
+def _proposals(path: np.ndarray, sketch: np.ndarray, least: float, depth: np.ndarray, rank: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of one node list, sorted by path: links that hold together all
+    groups of similar sketches, each row linked once, to the lowest rank around.
+    ``depth`` takes the levels of each row."""
+    joined = Forest(len(path))
     todo = [(np.arange(len(path)), LEVELS)]
     while todo:
         rows, level = todo.pop()
@@ -110,23 +113,50 @@ def _proposals(path: np.ndarray, sketch: np.ndarray, least: float, depth: np.nda
         pairs = starts[size == 2]
         a, b = rows[pairs], rows[pairs + 1]
         ok = alike(sketch[a], sketch[b]) >= least
-        yield a[ok], b[ok]
+        yield joined.links(a[ok], b[ok])
         for s, e in zip(starts[size > 2].tolist(), ends[size > 2].tolist()):
             node = rows[s:e]
             if len(node) > NODE and level < DEEPEST:
-                todo.append((node, level + 1))
+                # Near copies of one text meet here; only others need more levels.
+                one = node[rank[node].argmin()]
+                near = alike(sketch[node], sketch[one]) >= least
+                yield joined.links(np.full(near.sum(), one), node[near])
+                if not near.all():
+                    todo.append((node, level + 1))
                 continue
-            left = np.arange(len(node))  # more than a node's only if all levels agree
+            left = node[rank[node].argsort()]  # more than a node's only if all levels agree
             while len(left) > 1:  # walk through the similar ones of each in turn
-                queue, left = [left[0]], left[1:]
+                one, left = left[0], left[1:]
+                queue = [one]
                 while queue and len(left):
-                    i = queue.pop()
-                    near = alike(sketch[node[left]], sketch[node[i]]) >= least
-                    yield np.full(near.sum(), node[i]), node[left[near]]
+                    near = alike(sketch[left], sketch[queue.pop()]) >= least
+                    yield joined.links(np.full(near.sum(), one), left[near])
                     queue += left[near].tolist()
                     left = left[~near]
 
 
+class Forest:
+    """Which rows are joined already."""
+
+    def __init__(self, size: int):
+        self.above = list(range(size))
+
+    def root(self, row: int) -> int:
+        while self.above[row] != row:
+            self.above[row] = row = self.above[self.above[row]]
+        return row
+
+    def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the pairs that join something new."""
+        new = []
+        for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+            x, y = self.root(x), self.root(y)
+            if x != y:
+                self.above[y] = x
+                new.append(i)
+        return a[new], b[new]
+
+
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of keys that join all documents whose sketches are
     similar and meet in a node of some tree.
@@ -146,11 +176,20 @@ def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
         now = deep if missed is None else missed.join(deep, "key", "left").select("key", (F.col("missed") + F.coalesce("more", F.lit(0.0))).alias("more"))
         missed = stored(now.select("key", (F.col("more") + len(trees) * flat).alias("missed")).filter(F.col("missed") > math.log(MISSED)), "missed")
         if missed.isEmpty():
-            return reduce(DataFrame.unionByName, links).distinct()
+            return _gathered(reduce(DataFrame.unionByName, links))
         sets = stored(sets.join(missed.select("key"), "key"), "crowded")
         trees = range(trees.stop, trees.stop + 2 * TREES)
 
 
+def _gathered(links: DataFrame) -> DataFrame:
+    """The same groups from fewer links.  Trees link a document to different
+    others; it keeps the link to the smallest, which is linked to the rest."""
+    others = F.array_sort(F.collect_set(F.least("a", "b")))
+    near = links.groupBy(F.greatest("a", "b").alias("b")).agg(others.alias("near")).withColumn("a", F.get("near", F.lit(0)))
+    rest = near.select("a", F.explode(F.slice("near", 2, 1 << 30)).alias("b"))
+    return near.select("a", "b").unionByName(rest).distinct()
+
+
 def _parted(similarity: float) -> list[float]:
     """The log of the chance that a tree parts a pair, by levels."""
     return [0.0, 0.0, *(math.log(1 - min(similarity, 0.999) ** (level - 1)) for level in range(2, DEEPEST + 1))]
@@ -196,13 +235,15 @@ def _planted(sets: DataFrame, similarity: float, trees: range) -> DataFrame:
                 sketch = np.frombuffer(b"".join(table["sketch"].slice(0, done).to_pylist()), np.uint16).reshape(-1, BINS)
                 before, cut = cut, more and done == len(table)
                 depth = np.full(done, LEVELS)
-                found = list(_proposals(path[:done], sketch, similarity - SLACK, depth))
+                keys = table["key"].slice(0, done).combine_chunks()
+                rank = np.empty(done, np.int64)
+                rank[pc.sort_indices(keys).to_numpy()] = np.arange(done)
+                found = list(_proposals(path[:done], sketch, similarity - SLACK, depth, rank))
                 # Rows beside a cut haven't met all of their node.
                 depth[: NODE * before] = DEEPEST
                 depth[done - min(done, NODE * cut) :] = DEEPEST
                 deep = np.flatnonzero(depth > LEVELS)
                 a, b = (np.concatenate([p[i] for p in found]).astype(np.int64) for i in (0, 1))
-                keys = table["key"].combine_chunks()
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b)), pa.nulls(len(a), pa.float64())], names=links.names)
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(deep)), pa.nulls(len(deep), keys.type), pa.array(miss[depth[deep]] - miss[LEVELS])], names=links.names)
 
@@ -212,25 +253,33 @@ def _planted(sets: DataFrame, similarity: float, trees: range) -> DataFrame:
     return nodes.mapInArrow(compare, links)
 
 
-def _confirmed(h: np.ndarray, first: np.ndarray, similarity: float, sides: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join all sets of a group with similarity of at least that
-    much; whole sets decide.  Pairs within one of two sides are left out."""
-    n = len(first) - 1
-    size = np.diff(first)
-    sketch, root, out = sketches(h, first), np.arange(n), []
-    sets = [h[first[i] : first[i + 1]] for i in range(n)]
+def _confirmed(h: np.ndarray, first: np.ndarray, similarity: float, root: np.ndarray, side: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all sets with similarity of at least that much.
+
+    Rows of the same ``root`` are joined already.  If there are two sides, only
+    links across count.  An index from shingles to sets gives what a set has in
+    common with all others at once.
+    """
+    n, size = len(first) - 1, np.diff(first)
+    owner = np.repeat(np.arange(n), size)
+    by = np.argsort(h, kind="stable")
+    _, start, count = np.unique(h[by], return_index=True, return_counts=True)
+    which = np.empty(len(h), np.int64)
+    which[by] = np.repeat(np.arange(len(start)), count)
+    owners, out = owner[by], []
     for i in range(1, n):
-        near = alike(sketch[:i], sketch[i])
-        small, large = np.minimum(size[:i], size[i]), np.maximum(size[:i], size[i])
-        near[(small < similarity * large - 1e-9) | (sides[:i] == sides[i]) & (sides[i] >= 0)] = 0
-        order = np.flatnonzero(near >= similarity - SLACK)
-        for j in order[np.argsort(-near[order], kind="stable")].tolist():
-            if root[j] == root[i]:
-                continue
-            both = np.isin(sets[i], sets[j], assume_unique=True).sum() if size[i] < 50 else len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if both >= similarity * (size[i] + size[j] - both) - 1e-9:
-                root[root == root[i]] = root[j]
-                out.append((j, i))
+        if (root[:i] == root[i]).all():
+            continue
+        own = which[first[i] : first[i + 1]]
+        own = own[count[own] > 1]
+        many = count[own]
+        ends = np.cumsum(many)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[own] - ends + many, many)
+        both = np.bincount(owners[places], minlength=n)[:i]
+        near = np.flatnonzero((both > 0) & (both >= similarity * (size[i] + size[:i] - both) - 1e-9) & (root[:i] != root[i]) & ((side[:i] != side[i]) | (side[i] < 0)))
+        for j in near[np.unique(root[near], return_index=True)[1]].tolist():
+            out.append((j, i))
+            root[root == root[j]] = root[i]
     return out
 
 
@@ -261,13 +310,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
     classes = stored(sets.filter("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("key", "sketch")).alias("m")).select(*same, "m.*"), "classes")
 
     groups = connected_components(candidate_links(classes, similarity))
-    sizes = groups.groupBy("component").count().filter("count > 1")
-    # A large group is cut into parts, and each pair of parts is compared.
-    parts = F.ceil(F.col("count") / GROUP).cast("int")
-    members = stored(
-        groups.join(sizes, "component").select("node", "component", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part")), "groups")
-    whole = T.StructType([T.StructField("component", kind), T.StructField("parts", T.IntegerType()), T.StructField("part", T.IntegerType()),
-                          T.StructField("node", kind), T.StructField("shingles", T.BinaryType())])
+    weights = classes.select(F.col("key").alias("node"), "n_shingles")
+    sizes = groups.join(weights, "node").groupBy("component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    # A large group is cut into parts.
+    parts = F.ceil(F.greatest(F.col("sets") / GROUP, F.col("shingles") / GROUP_SHINGLES)).cast("int")
+    members = stored(groups.join(sizes.filter("sets > 1"), "component").select(
+        "node", "component", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part")), "groups")
+    whole = T.StructType([T.StructField("component", kind), T.StructField("part", T.IntegerType()), T.StructField("other", T.IntegerType()),
+                          T.StructField("side", T.IntegerType()), T.StructField("node", kind), T.StructField("root", kind), T.StructField("shingles", T.BinaryType())])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
@@ -275,21 +325,38 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
             data = [h[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([*(block[c] for c in whole.names[:-1]), pa.array(data, pa.binary())], names=whole.names)
 
-    full = members.join(docs, members["node"] == docs[key]).select("component", "parts", "part", "node", text).mapInArrow(collect, whole)
-    full = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "shingles")
-
     def confirm(table: pa.Table) -> pa.Table:
         data = table["shingles"].to_pylist()
         first = np.append(0, np.cumsum([len(d) // 8 for d in data]))
-        part = table["part"].to_numpy()
-        # Within one part all pairs count; between two, only those across.
-        sides = part if table["low"][0].as_py() != table["high"][0].as_py() else np.full(len(part), -1)
-        found = _confirmed(np.frombuffer(b"".join(data), np.uint64), first, similarity, sides)
+        root = pc.dictionary_encode(table["root"].combine_chunks()).indices.to_numpy().astype(np.int64)
+        found = _confirmed(np.frombuffer(b"".join(data), np.uint64), first, similarity, root, table["side"].to_numpy())
         nodes = table["node"].combine_chunks()
         return pa.table({"a": nodes.take(pa.array([a for a, _ in found], pa.int64())), "b": nodes.take(pa.array([b for _, b in found], pa.int64()))})
 
-    links = full.groupBy("component", "low", "high").applyInArrow(confirm, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    def confirmed(places: DataFrame) -> DataFrame:
+        """Links among the sets that share a component, part and other part."""
+        full = places.join(docs, places["node"] == docs[key]).select(*whole.names[:-1], text).mapInArrow(collect, whole)
+        return full.groupBy("component", "part", "other").applyInArrow(confirm, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+
+    # First each part by itself.  The first document of a group is in all its
+    # parts, so that its near copies join across them.
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    alone = members.withColumn("part", F.explode(F.when(F.col("node") == F.col("component"), every).otherwise(F.array("part"))))
+    links = confirmed(alone.select("component", "part", F.lit(0).alias("other"), F.lit(-1).alias("side"), "node", F.col("node").alias("root")))
+    large = members.filter("parts > 1")
+    if not large.isEmpty():
+        # Then documents outside the largest set of joined ones against all.
+        links = stored(links, "links")
+        roots = connected_components(links).withColumnRenamed("component", "root")
+        large = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        most = large.groupBy("component", "root").count().groupBy("component").agg(F.max_by("root", F.struct("count", "root")).alias("most"), F.sum("count").alias("sets"), F.max("count").alias("joined"))
+        # As many parts of the others as their share of the whole group.
+        others = F.ceil(F.col("parts") * (F.col("sets") - F.col("joined")) / F.col("sets")).cast("int")
+        large = stored(large.join(most.select("component", "most", "sets", "joined"), "component").withColumn("others", others).filter("others > 0"), "large")
+        one = large.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1))).withColumn("side", F.lit(0))
+        two = large.filter(F.col("root") != F.col("most")).withColumn("other", F.pmod(F.xxhash64(F.lit("other"), "node"), F.col("others")).cast("int")).withColumn(
+            "part", F.explode(every)).withColumn("side", F.lit(1))
+        links = links.unionByName(confirmed(one.select(*whole.names[:-1]).unionByName(two.select(*whole.names[:-1]))))
     joined = connected_components(links)
     classes = classes.join(joined, classes["key"] == joined["node"], "left").select(*same, F.coalesce("component", "key").alias("component"))
     return sets.join(classes, same, "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component"))

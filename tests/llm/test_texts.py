@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from crashlake.llm.components import connected_components
 from crashlake.llm import (
     chat, decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, toxicity,
 )
@@ -74,8 +75,49 @@ def test_near_copies_in_a_crowd_are_proposed(spark):
     two = np.where(changed, rng.integers(1, 65536, (n, bins)), one).astype(np.uint16)
     rows = [(i, s.tobytes()) for i, s in enumerate(np.concatenate([one, two]))]
     links = near_dedup.candidate_links(spark.createDataFrame(rows, "key long, sketch binary"), 0.8)
-    found = {(min(a, b), max(a, b)) for a, b in links.collect()}
-    assert sum((i, i + n) not in found for i in range(n)) == 0
+    group = {r.node: r.component for r in connected_components(links).collect()}
+    assert sum(group.get(i, -1) != group.get(i + n, -2) for i in range(n)) == 0
+    assert max(Counter(group.values()).values()) < n / 50  # the crowd itself isn't proposed
+
+
+def test_one_link_for_each_of_many_near_copies(spark):
+    """A cloud of near copies is held together by few links, and a document
+    that only resembles them stays outside."""
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(3000):
+        words = list(base)
+        for k in rng.integers(0, 100, rng.choice([1, 1, 1, 2, 6])):
+            words[k] = f"x{rng.integers(10**6)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(96)} for i, t in rows}
+    index, parent = {}, list(range(3000))
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, own in sets.items():
+        both = Counter(j for s in own for j in index.get(s, ()))
+        for j, n in both.items():
+            if n >= 0.8 * (len(own) + len(sets[j]) - n) and root(i) != root(j):
+                a, b = sorted((root(i), root(j)))
+                parent[b] = a
+        for s in own:
+            index.setdefault(s, []).append(i)
+    got = {r.doc_id: r.component for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: root(i) for i in sets} and 1000 < Counter(got.values())[0] < 3000
+
+    def sketched(batches):
+        for batch in batches:
+            h, first = near_dedup.shingle_sets(batch["text"], 5)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in near_dedup.sketches(h, first)])], names=["key", "sketch"])
+
+    links = near_dedup.candidate_links(docs.mapInArrow(sketched, "key long, sketch binary"), 0.8)
+    assert links.count() < 1.5 * 3000
 
 
 def test_repeated_words(docs, rows):
