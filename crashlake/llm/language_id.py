@@ -27,6 +27,7 @@ UNKNOWN = "und"
 GRAM = 4
 #: Small Latin letters and all non-ASCII bytes; everything else is one blank.
 LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in LOWER], dtype=np.uint8)
+_LATIN = np.array([97 <= b <= 122 for b in LOWER])
 SEEDS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 
@@ -92,16 +93,24 @@ class LanguageFilter:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """A language and its share of all evidence for each text."""
+        letters = has_letters(texts)
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         found, first = grams(texts)
         n = np.diff(first)[:, None]
         share = np.maximum((self.contained(found, first) - n * self.false_share) / (1 - self.false_share), 0)
         best, total = share.argmax(axis=1), share.sum(axis=1)
         score = share[np.arange(len(best)), best] / np.maximum(total, 1e-9)
-        names = [self.languages[b] for b in best]
-        for i in np.flatnonzero(total == 0):  # too short for n-grams, no letters, or an unknown script
-            if not any(c.isalpha() for c in texts[int(i)].as_py() or ""):
-                names[i] = UNKNOWN
-        return names, score
+        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)], np.where(letters, score, 0.0)
+
+
+def has_letters(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter of any script."""
+    data, at = text_buffers(texts)
+    out = np.diff(np.append(0, np.cumsum(_LATIN[data]))[at]) > 0
+    for i in np.flatnonzero(~out & (np.diff(at) > 0)).tolist():
+        out[i] = any(c.isalpha() for c in texts[i].as_py())
+    return out
 
 
 def fit_language_filter(
@@ -133,8 +142,9 @@ def fit_language_filter(
 def identify_languages(docs: DataFrame, model: LanguageFilter, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns with ``lang_pred`` and ``score`` (0 to 1) per row.
 
-    A text that is null or has no letter is ``und`` with score 0; one with
-    letters always gets a learned language.
+    A text that is null or has no letter is ``und`` with score 0, and so are all
+    if no language was learned.  Any other gets a learned language, of several
+    with the same evidence the first by name.
     """
     kept = [docs.schema[c] for c in keep]
     schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")

@@ -189,6 +189,15 @@ def test_copied_text_leaves_no_remnant(spark):
     assert left == dict(enumerate(texts))
 
 
+def test_near_copy_leaves_no_remnant(spark):
+    """One changed line of forty doesn't stay behind as a text of its own."""
+    lines = [f"line {i} of a text" for i in range(40)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines[:20], "one changed line", *lines[21:]])), (3, "\n".join(lines[:4] + [f"own {i} of a text" for i in range(4)]))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_known_lines(spark, docs, "").collect()}
+    assert left == {1: rows[0][1], 3: "\n".join(f"own {i} of a text" for i in range(4))}
+
+
 def test_rows_without_their_own_key_are_judged_alone(spark, work):
     texts = ["\n".join(f"text {t} line {i}" for i in range(12)) for t in range(4)]
     rows = [(None, texts[0]), (None, texts[1]), (None, "new\n" + texts[0]), (7, texts[2]), (7, texts[2] + "\nend"), (7, texts[3])]
@@ -276,6 +285,23 @@ def test_more_disguises(spark):
     assert (model.score(model.weigh(pa.array(texts), {})) >= 0.3).tolist() == [True] * 5 + [False]
 
 
+def test_learning_from_empty_texts(spark):
+    """Tasks whose labelled texts have no words, and no labelled text at all."""
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["", None, "  ", "a word", "-"])], "doc_id long, text string").repartition(5)
+    for labels in ([(0, 1), (1, 0), (2, 1), (3, 0), (4, 0)], [(0, 1)], []):
+        model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert toxicity.score_toxicity(docs, model).filter("score between 0 and 1").count() == 5
+
+
+def test_texts_without_letters_or_languages(spark):
+    docs = spark.createDataFrame([(1, "12 -- 34 !! " * 9, "xx"), (2, "слово", "ru"), (3, None, None), (4, "--\u2014\u2014 5", "xx")], "doc_id long, text string, lang string")
+    model = language_id.fit_language_filter(docs)
+    got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify_languages(docs, model).collect()}
+    assert got[1] == got[3] == got[4] == ("und", 0.0) and got[2][0] == "ru"
+    none = language_id.fit_language_filter(docs.filter("lang is null"))
+    assert {r.lang_pred for r in language_id.identify_languages(docs, none).collect()} == {"und"}
+
+
 def test_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language_id.fit_language_filter(docs.filter("doc_id % 2 = 0"))
