@@ -22,6 +22,8 @@ from crashlake.llm.toxicity import fit_toxicity, score_toxicity
 
 #: Texts that score this much go.
 TOXIC = 0.3
+#: A text of which earlier ones have all but this share is a near copy.
+NEW = 0.2
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,11 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without line passages of earlier ones; those that held nothing
-    else go."""
-    kept = drop_repeated_lines(docs, count="removed_lines").withColumn("n_chars", F.char_length("text").cast("long"))
-    emptied = (F.col("removed_lines") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"\S")
-    return kept.filter(~emptied).drop("removed_lines")
+    """Documents without line passages of earlier ones.
+
+    One that held hardly anything else is a near copy and goes whole: what is
+    left of it would no longer resemble the text it was copied from.
+    """
+    before = docs.withColumn("_length", F.char_length("text"))
+    kept = drop_repeated_lines(before, count="_removed").withColumn("n_chars", F.char_length("text").cast("long"))
+    new = F.char_length(F.trim("text")) > NEW * F.col("_length")
+    return kept.filter((F.col("_removed") == 0) | new | F.col("text").isNull()).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
