@@ -314,8 +314,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
     sizes = groups.join(weights, "node").groupBy("component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
     # A large group is cut into parts.
     parts = F.ceil(F.greatest(F.col("sets") / GROUP, F.col("shingles") / GROUP_SHINGLES)).cast("int")
-    members = stored(groups.join(sizes.filter("sets > 1"), "component").select(
-        "node", "component", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part")), "groups")
+    members = groups.join(sizes.filter("sets > 1"), "component").select(
+        "node", "component", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
+    # Both steps below read the texts of groups from here; no other text moves again.
+    members = stored(members.join(docs, members["node"] == docs[key]).select("node", "component", "parts", "part", text), "groups")
     whole = T.StructType([T.StructField("component", kind), T.StructField("part", T.IntegerType()), T.StructField("other", T.IntegerType()),
                           T.StructField("side", T.IntegerType()), T.StructField("node", kind), T.StructField("root", kind), T.StructField("shingles", T.BinaryType())])
 
@@ -335,14 +337,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
 
     def confirmed(places: DataFrame) -> DataFrame:
         """Links among the sets that share a component, part and other part."""
-        full = places.join(docs, places["node"] == docs[key]).select(*whole.names[:-1], text).mapInArrow(collect, whole)
+        full = places.select(*whole.names[:-1], text).mapInArrow(collect, whole)
         return full.groupBy("component", "part", "other").applyInArrow(confirm, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
     # First each part by itself.  The first document of a group is in all its
     # parts, so that its near copies join across them.
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     alone = members.withColumn("part", F.explode(F.when(F.col("node") == F.col("component"), every).otherwise(F.array("part"))))
-    links = confirmed(alone.select("component", "part", F.lit(0).alias("other"), F.lit(-1).alias("side"), "node", F.col("node").alias("root")))
+    links = confirmed(alone.select("component", "part", F.lit(0).alias("other"), F.lit(-1).alias("side"), "node", F.col("node").alias("root"), text))
     large = members.filter("parts > 1")
     if not large.isEmpty():
         # Then documents outside the largest set of joined ones against all.
@@ -356,7 +358,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
         one = large.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1))).withColumn("side", F.lit(0))
         two = large.filter(F.col("root") != F.col("most")).withColumn("other", F.pmod(F.xxhash64(F.lit("other"), "node"), F.col("others")).cast("int")).withColumn(
             "part", F.explode(every)).withColumn("side", F.lit(1))
-        links = links.unionByName(confirmed(one.select(*whole.names[:-1]).unionByName(two.select(*whole.names[:-1]))))
+        links = links.unionByName(confirmed(one.select(*whole.names[:-1], text).unionByName(two.select(*whole.names[:-1], text))))
     joined = connected_components(links)
     classes = classes.join(joined, classes["key"] == joined["node"], "left").select(*same, F.coalesce("component", "key").alias("component"))
     return sets.join(classes, same, "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component"))
