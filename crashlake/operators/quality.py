@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,6 +128,24 @@ def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def folder_file_report(spark: SparkSession, folders: Mapping[str, str], expected: Mapping[str, int]) -> DataFrame:
+    """Compare the data files that storage holds in each folder with a count.
+
+    ``folders`` maps a dataset to its folder.  (dataset, files, expected,
+    passed), one row per dataset; a missing folder holds no files.
+    """
+    rows = []
+    for dataset, folder in folders.items():
+        try:
+            files = list_data_files(spark, folder).count()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            files = 0
+        rows.append((dataset, files, expected[dataset], files == expected[dataset]))
+    return spark.createDataFrame(rows, "dataset string, files bigint, expected bigint, passed boolean")
+
+
 def _key_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, key, n): rows per distinct value of each key column.
 

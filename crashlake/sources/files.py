@@ -7,9 +7,16 @@ newlines or leading spaces survive a round trip unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,27 +168,114 @@ def land_raw(
     raise ValueError(f"unsupported raw format {fmt!r}")
 
 
+def scan_csv_by_header(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
+    """The CSV files of a folder as one table, its columns found by header.
+
+    ``columns`` names the wanted headers and what to call them.  Files may order
+    their columns differently and have further ones; a file without one of the
+    wanted headers raises ``ValueError``.  Empty text is NULL.
+    """
+    lines = spark.read.text(folder, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"))
+    named = reduce(Column.__and__, (F.contains("value", F.lit(h)) for h in columns))
+    layouts = lines.where(named).groupBy("file").agg(F.first("value").alias("value")).groupBy("value").agg(F.collect_list("file").alias("files")).collect()
+    if lines.select("file").distinct().count() != sum(len(layout.files) for layout in layouts):
+        raise ValueError(f"files in {folder} lack one of the headers {sorted(columns)}")
+    parts = []
+    for layout in layouts:
+        headers = next(csv.reader([layout.value.strip("\r\ufeff")]))
+        schema = T.StructType([T.StructField(f"{i} {h}" if h not in columns else h, T.StringType()) for i, h in enumerate(headers)])
+        if missing := set(columns) - set(headers):
+            raise ValueError(f"files in {folder} lack the headers {sorted(missing)}")
+        rows = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(
+            folder if len(layouts) == 1 else [unquote(f) for f in layout.files])
+        parts.append(rows.select(*(F.nullif(F.col(f"`{h}`"), F.lit("")).alias(name) for h, name in columns.items())))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(name, T.StringType()) for name in columns.values()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def split_csv(
     spark: SparkSession,
     source: str,
     out: str,
     schema: T.StructType | None = None,
     max_records: int = 10_000,
-    target_bytes_per_task: int = 128 * 1024 * 1024,
 ) -> DataFrame:
-    """Cut a large header CSV into parts of at most ``max_records`` rows.
-
-    A multi-line CSV file can only be parsed by one task, so the parsed rows
-    are spread round-robin over writer tasks sized from the input's bytes,
-    and every task writes capped part files.  Returns the parts read back.
+    """Cut large header CSV files into parts of at most ``max_records`` rows,
+    each with the header, and return the parts read back.
+
+    A line feed may stand inside a quoted field, so a byte range alone can't
+    tell where its first record begins.  One pass counts the quotes of each
+    range; carried forward, the counts tell whether a range begins inside a
+    quoted field.  A second pass then cuts all ranges side by side.  Only the
+    records that cross from one range to the next are put together afterwards.
+    Records keep their bytes, since nothing is parsed.
     """
-    rows = scan_csv(spark, source, schema=schema, multi_line=True)
-    size = (
-        spark.read.format("binaryFile").load(source).agg(F.sum("length")).first()[0] or 0
-    )
-    tasks = max(1, int(size // target_bytes_per_task) + 1)
-    write_csv_parts(rows.repartition(tasks), out, max_records)
-    return scan_csv(spark, out, schema=rows.schema if schema is None else schema)
+    lines = spark.read.text(source, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    header = lines.where("at = 0").first()
+    if header is None:
+        raise ValueError(f"{source} has no header")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    # One row for each range of some hundred megabytes.
+    inside, state = {}, {}
+    for file, at, n in sorted(lines.groupBy("file", "at").agg(F.sum(quotes)).collect()):
+        inside[file, at] = state.get(file, 0)
+        state[file] = (inside[file, at] + n) % 2
+    top = header.value
+
+    def part(records: list[str]) -> str:
+        return "\n".join([top, *records])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, records, open_, fresh = None, [], [], False
+
+        def rows(*found: tuple) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate(
+                (pa.string(), pa.int64(), pa.bool_(), pa.string()))], names=["file", "at", "begins", "text"])
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            if open_:
+                yield rows((*place, fresh, "\n".join(open_)))
+            if records:
+                yield rows((None, None, None, part(records)))
+
+        for batch in batches:
+            odd = np.asarray(pc.count_substring(batch["value"], '"')) % 2
+            for text, file, at, flips in zip(*(batch[c].to_pylist() for c in ("value", "file", "at")), odd.tolist()):
+                if (file, at) != place:
+                    yield from finish()
+                    place, records, open_ = (file, at), [], []
+                    quoted, fresh, header_next = inside[place], not inside[place], at == 0
+                open_.append(text)
+                quoted ^= flips
+                if quoted:
+                    continue
+                if not fresh:  # the end of a record that an earlier range began
+                    yield rows((*place, False, "\n".join(open_)))
+                elif header_next:
+                    header_next = False
+                elif text or len(open_) > 1:
+                    records.append("\n".join(open_))
+                open_, fresh = [], True
+                if len(records) == max_records:
+                    yield rows((None, None, None, part(records)))
+                    records = []
+        yield from finish()
+
+    found = lines.mapInArrow(cut, "file string, at long, begins boolean, text string").persist(StorageLevel.DISK_ONLY)
+    # Pieces of records across ranges: at most two for each range.
+    pieces: list[list[str]] = []
+    for row in sorted(found.where("file is not null").collect(), key=lambda r: (r.file, r.at, r.begins)):
+        if row.begins:
+            pieces.append([])
+        pieces[-1].append(row.text)
+    whole = ["\n".join(p) for p in pieces]
+    rest = [part(whole[i : i + max_records]) for i in range(0, len(whole), max_records)] or [top]
+    parts = found.where("file is null").select("text").unionByName(spark.createDataFrame([(r,) for r in rest], "text string"))
+    parts.write.mode("overwrite").option("maxRecordsPerFile", 1).text(out)
+    found.unpersist()
+    return scan_csv(spark, out, schema=schema)
 
 
 def file_record_counts(df: DataFrame) -> DataFrame:

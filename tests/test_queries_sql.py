@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from crashlake.plans import accident_lake, analytics, audits, landing, operations
+from crashlake.plans import accident_lake, analytics, audits, exports, landing, nearby, operations
 from tests.conftest import duck_rows
 from tests.helpers import assert_same_rows
 
@@ -41,6 +41,10 @@ CASES = [
     (analytics.daily_state_counts_filled, analytics.DAILY_STATE_COUNTS_FILLED_SQL),
     (analytics.accident_streaks_by_city, analytics.ACCIDENT_STREAKS_BY_CITY_SQL),
     (analytics.weather_key_null_share, analytics.WEATHER_KEY_NULL_SHARE_SQL),
+    (nearby.secondary_accidents, nearby.SECONDARY_ACCIDENTS_SQL),
+    (nearby.repair_missing_weather, nearby.REPAIR_MISSING_WEATHER_SQL),
+    (exports.accident_version_history, exports.ACCIDENT_VERSION_HISTORY_SQL),
+    (exports.export_lake_for_warehouse, exports.EXPORT_LAKE_FOR_WAREHOUSE_SQL),
     (audits.check_fact_keys, audits.CHECK_FACT_KEYS_SQL),
     (audits.unreferenced_weather_conditions, audits.UNREFERENCED_WEATHER_CONDITIONS_SQL),
     (audits.unmatched_accidents, audits.UNMATCHED_ACCIDENTS_SQL),
