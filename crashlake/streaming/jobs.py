@@ -11,14 +11,12 @@ landed, in order, and stop; scheduling them again picks up new files.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from crashlake.operators.dedup import earliest_by_key
 from crashlake.plans.accident_lake import (
     ACCIDENT_RECORDS_SCHEMA,
     FACT_COLUMNS,
@@ -173,29 +171,6 @@ FIRST_VERSION_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()),
     T.StructField("state", T.StringType()),
 ])
-SEEN_STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_version(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest row the first time the id is seen, never again.
-
-    The key's rows arrive in Arrow batches; only the earliest row so far is
-    kept between them, so a key with very many rows never sits in memory
-    whole.
-    """
-    earliest = None
-    for pdf in batches:
-        if state.exists or pdf.empty:
-            continue
-        first = pdf.sort_values("landed_at", kind="stable").head(1)
-        if earliest is None or first["landed_at"].iloc[0] < earliest["landed_at"].iloc[0]:
-            earliest = first
-    if state.exists or earliest is None:
-        return
-    state.update((True,))
-    yield earliest[FIRST_VERSION_COLUMNS]
 
 
 def stream_dedup_accident_ids(
@@ -207,25 +182,25 @@ def stream_dedup_accident_ids(
 ) -> DataFrame:
     """Deliver each accident id once: its first landed version.
 
-    Per-id state (one flag) lives in the state store, partitioned by id
-    across executors and restored from the checkpoint on restart.  Within a
-    micro-batch the row with the smallest landed_at wins.
+    Of each micro-batch the row with the smallest landed_at of an id is new
+    unless an earlier batch delivered the id.  Every batch has a folder of its
+    own, which a restart writes again, so nothing is delivered twice or lost.
     """
     landed = landing_stream(spark, landing_dir, files_per_trigger).select(*FIRST_VERSION_COLUMNS)
-    firsts = landed.groupBy("id").applyInPandasWithState(
-        _first_version,
-        outputStructType=FIRST_VERSION_SCHEMA,
-        stateStructType=SEEN_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    _run(
-        firsts.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", out_dir)
-        .outputMode("append")
-    )
-    return spark.read.schema(FIRST_VERSION_SCHEMA).parquet(out_dir)
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        firsts = earliest_by_key(batch, ["id"], "landed_at")
+        if number:
+            delivered = delivered_ids(batch.sparkSession, out_dir).where(F.col("batch") < number)
+            firsts = firsts.join(delivered.select("id"), "id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{out_dir}/batch={number}")
+
+    _run(landed.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint_dir))
+    return delivered_ids(spark, out_dir).drop("batch")
+
+
+def delivered_ids(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*FIRST_VERSION_SCHEMA, T.StructField("batch", T.LongType())])).parquet(out_dir)
 
 
 # ---------------------------------------------------------------------------
