@@ -240,6 +240,13 @@ def test_base_scores(spark, docs, rows):
         assert abs(got[i].base_score - want) < 1e-6 and got[i].score < 0
 
 
+def test_model_beats_word_counts_on_new_texts(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").withColumn("learned", F.col("doc_id") % 7 != 2)
+    scored = lm_scoring.score_texts(docs, "learned", os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    r = scored.filter("not learned").agg(F.sum("score").alias("model"), F.sum("base_score").alias("base"), F.sum("n_tokens").alias("n")).first()
+    assert r.model / r.n > r.base / r.n + 0.02
+
+
 def test_network_gradients():
     """Gradients equal the change of the loss along a random direction."""
     rng = np.random.default_rng(1)
