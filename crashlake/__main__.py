@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlake.plans import accident_lake, analytics, audits, landing, models, operations
+from crashlake.plans import accident_lake, analytics, audits, exports, landing, models, nearby, operations
 from crashlake.session import build_session
 
 # Jobs that take (spark, raw_dir, ...), or (spark, lake_root, ...) if they only
@@ -71,6 +71,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         analytics.approx_temperature_quantiles_by_condition,
         analytics.heavy_hitter_weather_triples,
         analytics.stratified_accident_sample,
+        nearby.secondary_accidents,
+        nearby.repair_missing_weather,
+        exports.accident_version_history,
+        exports.export_lake_for_warehouse,
         audits.check_fact_keys,
         audits.unreferenced_weather_conditions,
         audits.unmatched_accidents,
