@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         operations.query_lake_sql,
         operations.incremental_month_refresh,
         operations.upsert_accident_revisions,
+        operations.withdraw_landed_file,
         landing.land_raw_accidents,
         landing.land_raw_census,
         landing.load_raw_lake,
@@ -73,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         analytics.stratified_accident_sample,
         nearby.secondary_accidents,
         nearby.repair_missing_weather,
+        nearby.peak_active_accidents,
         exports.accident_version_history,
         exports.export_lake_for_warehouse,
         audits.check_fact_keys,

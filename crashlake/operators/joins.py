@@ -25,9 +25,9 @@ def bounded_broadcast(
 
     The check counts ``bound`` when given, a cheaper frame known to have at
     least as many rows as ``df`` (such as the input a dimension is distilled
-    from), else ``df`` itself; either way it stops after ``max_rows + 1``.
+    from), else ``df`` itself.  Each task sends only its own count.
     """
-    n = (bound if bound is not None else df).limit(max_rows + 1).count()
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -278,7 +278,7 @@ def accident_view(
     to the columns each one needs.
     """
     lake_input = select_columns(records, LAKE_INPUT_COLUMNS)
-    matched = lookup_required(lake_input, cities, CITY_KEY, carry=["city_id"])
+    matched = lookup_required(lake_input, cities, CITY_KEY, carry=["city_id"], dim_bound=cities_bound)
     matched = matched.withColumnRenamed("severity", "severity_text").withColumns({
         "city_name": F.col("city"),
         "state_code": F.col("state"),
@@ -454,9 +454,24 @@ def publish_fact(spark: SparkSession, records: DataFrame, lake_root: str) -> Dat
     cities = read_cities(spark, lake_root)
     fact = fact_from_view(accident_view(records, cities))
     write_partitioned(fact, lake_path(lake_root, "accidents"), PARTITION_COLUMNS)
+    note_versions(records, lake_root)
     return read_fact(spark, lake_root)
 
 
+VERSIONS_SCHEMA = "id string, landed_at timestamp_ntz, source_file string"
+
+
+def note_versions(records: DataFrame, lake_root: str) -> None:
+    """Keep beside the fact when each record landed and from which file, so a
+    late batch can't replace newer versions.
+
+    A rebuild of the fact starts the notes anew.  Records that don't tell when
+    they landed leave none.
+    """
+    if "landed_at" in records.columns:
+        records.select("id", "landed_at", "source_file").write.mode("append").parquet(lake_path(lake_root, "accidents/_versions"))
+
+
 def publish_lake(spark: SparkSession, raw: RawZone, lake_root: str) -> dict[str, DataFrame]:
     """Write cities, weather conditions and, last, the fact."""
     cities = publish_cities(spark, raw.census, lake_root)

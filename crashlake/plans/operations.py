@@ -38,11 +38,14 @@ from crashlake.plans.accident_lake import (
     FACT_SCHEMA,
     PARTITION_COLUMNS,
     STAR_SCHEMA_SQL,
+    VERSIONS_SCHEMA,
     RawZone,
     accident_view,
     fact_from_view,
     lake_path,
+    note_versions,
     publish_lake,
+    publish_weather,
     read_cities,
     read_fact,
     read_weather,
@@ -317,6 +320,7 @@ def apply_landing_batch(
     if _is_applied(spark, lake_root, batch_tag):
         return read_fact(spark, lake_root)
     add_new_weather(spark, batch, lake_root)
+    note_versions(batch, lake_root)
     cities = read_cities(spark, lake_root)
     batch_fact = fact_from_view(accident_view(batch, cities))
     months = _months(batch_fact)
@@ -348,8 +352,8 @@ def merge_latest_versions(
     Each id of the batch ends up once, as its latest landed version, if that
     version is in a census city, and is removed otherwise.  Rows of ids the
     batch does not mention are untouched; only partitions that gain or lose
-    rows are rewritten.  When each id's latest version landed is kept beside
-    the fact, so an older batch that comes late replaces nothing newer.
+    rows are rewritten.  When each version landed is kept beside the fact, so
+    an older batch that comes late replaces nothing newer.
     """
     finish_rewrites(spark, lake_root)
     if _is_applied(spark, lake_root, batch_tag):
@@ -358,18 +362,67 @@ def merge_latest_versions(
     latest = latest_by_key(batch, ["id"], "landed_at")
     versions = lake_path(lake_root, "accidents/_versions")
     if _path_exists(spark, versions):
-        known = spark.read.parquet(versions).groupBy("id").agg(F.max("landed_at").alias("known_at"))
+        valid = spark.read.schema(VERSIONS_SCHEMA).parquet(versions).where(~_from_files(withdrawn_files(spark, lake_root)))
+        known = valid.groupBy("id").agg(F.max("landed_at").alias("known_at"))
         latest = latest.join(known, "id", "left").where(
             F.col("known_at").isNull() | (F.col("landed_at") >= F.col("known_at"))).drop("known_at")
     # Equal times pass the test above, so a restart merges its batch again.
-    latest.select("id", "landed_at").write.mode("append").parquet(versions)
+    note_versions(latest, lake_root)
     new_rows = fact_from_view(accident_view(latest, cities))
-    ids = latest.select(F.col("id").alias("accident_id"))
+    return _replace_accidents(spark, lake_root, batch_tag, latest.select(F.col("id").alias("accident_id")), new_rows)
+
+
+def _replace_accidents(spark: SparkSession, lake_root: str, tag: str, ids: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Put ``new_rows`` in place of all fact rows of some accidents."""
     fact = read_fact(spark, lake_root)
     hit = fact.select("accident_id", *PARTITION_COLUMNS).join(ids, "accident_id", "left_semi")
     months = _months(hit.select(*PARTITION_COLUMNS).unionByName(new_rows.select(*PARTITION_COLUMNS)))
     kept = _touching(fact, months).join(ids, "accident_id", "left_anti")
-    return _rewrite_partitions(spark, lake_root, batch_tag, kept.unionByName(new_rows), months)
+    return _rewrite_partitions(spark, lake_root, tag, kept.unionByName(new_rows), months)
+
+
+def withdrawn_files(spark: SparkSession, lake_root: str) -> list[str]:
+    """The landed files that were taken out of the lake since the fact was
+    built, each by an operator's call."""
+    path = lake_path(lake_root, "accidents/_withdrawn")
+    return [r.source_file for r in spark.read.parquet(path).distinct().collect()] if _path_exists(spark, path) else []
+
+
+def _from_files(names: list[str]) -> Column:
+    return F.coalesce(F.col("source_file").isin(names), F.lit(False))
+
+
+def withdraw_landed_file(spark: SparkSession, raw_dir: str, lake_root: str, source_file: str) -> DataFrame:
+    """Take one landed file back out of a lake that holds each accident once.
+
+    Accidents whose latest version came from the file return to the latest one
+    from elsewhere, or go if there is none or it lies in no census city.  Only
+    the months of such accidents are rewritten.  Weather combinations seen only
+    in the file go too; ids and cities stay.  All of it is worked out from the
+    raw records, so a repeated or restarted call gives the same tables.  Files
+    withdrawn earlier stay out.  Returns the accidents.
+    """
+    finish_rewrites(spark, lake_root)
+    gone = withdrawn_files(spark, lake_root)
+    if source_file not in gone:
+        gone.append(source_file)
+        note = spark.createDataFrame([(source_file,)], "source_file string")
+        note.coalesce(1).write.mode("append").parquet(lake_path(lake_root, "accidents/_withdrawn"))
+    records = RawZone.read(spark, raw_dir).records
+    stays = ~_from_files(gone)
+    # Ids of the file, with their latest version from elsewhere if the latest
+    # of all isn't from there.
+    own = records.where(F.col("source_file") == source_file).select("id").distinct()
+    version = F.struct(*(F.col(c) for c in records.columns if c != "id"))
+    changed = records.join(own, "id", "left_semi").groupBy("id").agg(
+        F.max("landed_at").alias("newest"), F.max_by(version, F.when(stays, F.col("landed_at"))).alias("left"),
+    ).where(F.col("left").isNull() | (F.col("left.landed_at") < F.col("newest")))
+    back = changed.where(F.col("left").isNotNull()).select("id", "left.*")
+    _replace_accidents(
+        spark, lake_root, _tag("withdraw", source_tag(source_file)), changed.select(F.col("id").alias("accident_id")),
+        fact_from_view(accident_view(back, read_cities(spark, lake_root))))
+    publish_weather(spark, records.where(stays), lake_root)
+    return read_fact(spark, lake_root)
 
 
 def upsert_accident_revisions(
@@ -405,6 +458,7 @@ __all__ = [
     "query_lake_sql",
     "refresh_lake",
     "upsert_accident_revisions",
+    "withdraw_landed_file",
 ]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.operators.dedup import earliest_by_key
+from crashlake.operators.dedup import earliest_by_key, latest_by_key
 from crashlake.plans.accident_lake import (
     ACCIDENT_RECORDS_SCHEMA,
     FACT_COLUMNS,
@@ -243,6 +243,68 @@ def stream_daily_counts_by_state(
     return spark.read.parquet(out_dir)
 
 
+# ---------------------------------------------------------------------------
+# Dashboard counts that follow revisions
+
+DASHBOARD_GROUP = ["state", "year", "month", "severity"]
+DASHBOARD_SCHEMA = "state string, year int, month int, severity int, accidents long"
+
+
+def stream_dashboard_counts(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Accidents per state, year, month and severity, each counted once as its
+    latest landed version.
+
+    A batch adds its new accidents to their groups and moves revised ones from
+    their old group to the new one.  Only ids of the batch are looked up among
+    earlier versions; the counts before are corrected, not counted again.  A
+    restarted batch reads what earlier batches left and writes its own folders
+    anew, so counts stay exact.
+    """
+    typed = typed_columns()
+    landed = landing_stream(spark, landing_dir, files_per_trigger).select(
+        "id", "landed_at", "state", *(typed[c].alias(c) for c in DASHBOARD_GROUP[1:]))
+    group = F.struct(*DASHBOARD_GROUP)
+
+    def correct(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        newest = latest_by_key(batch, ["id"], "landed_at").select("id", "landed_at", group.alias("now"))
+        versions, counts = f"{out_dir}/versions", f"{out_dir}/counts"
+        if number:
+            earlier = session.read.parquet(versions).where(F.col("batch") < number).select("id", "landed_at", "now")
+            known = earlier.join(newest.select("id"), "id", "left_semi").groupBy("id").agg(
+                F.max("landed_at").alias("known_at"), F.max_by("now", "landed_at").alias("before"))
+            newest = newest.join(known, "id", "left").where(F.col("known_at").isNull() | (F.col("landed_at") > F.col("known_at"))).drop("known_at")
+        else:
+            newest = newest.withColumn("before", F.lit(None).cast(newest.schema["now"].dataType))
+        newest.write.mode("overwrite").parquet(f"{versions}/batch={number}")
+        moved = session.read.schema(newest.schema).parquet(f"{versions}/batch={number}")
+        steps = moved.select("now.*", F.lit(1).cast("long").alias("accidents")).unionByName(
+            moved.where("before is not null").select("before.*", F.lit(-1).cast("long").alias("accidents")))
+        if number:
+            steps = steps.unionByName(session.read.schema(DASHBOARD_SCHEMA).parquet(f"{counts}/batch={number - 1}"))
+        corrected = steps.groupBy(*DASHBOARD_GROUP).agg(F.sum("accidents").alias("accidents")).where("accidents > 0")
+        corrected.coalesce(1).write.mode("overwrite").parquet(f"{counts}/batch={number}")
+
+    _run(landed.writeStream.foreachBatch(correct).option("checkpointLocation", checkpoint_dir))
+    return dashboard_counts(spark, out_dir)
+
+
+def dashboard_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts after the last batch that was written in full."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/counts/batch=*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    if not len(done):
+        return spark.createDataFrame([], DASHBOARD_SCHEMA)
+    last = max((str(f.getPath().getParent()) for f in done), key=lambda p: int(p.rsplit("=", 1)[1]))
+    return spark.read.schema(DASHBOARD_SCHEMA).parquet(last)
+
+
 # ---------------------------------------------------------------------------
 # Watermarked hourly counts
 

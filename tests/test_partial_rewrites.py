@@ -178,3 +178,59 @@ def test_compaction_after_an_append_keeps_the_new_rows(spark, work):
         n = lake.read_fact(spark, root).count()
         operations.compact_fact_partitions(spark, root, max_files=1)
         assert lake.read_fact(spark, root).count() == n
+
+
+def test_older_batch_after_a_full_build_changes_nothing(spark, work):
+    raw = _zone(spark, f"{work}/raw")
+    root = f"{work}/lake"
+    operations.refresh_lake(spark, raw, lake_root=root)
+    operations.upsert_accident_revisions(spark, raw, root, T0, None)
+    want = _latest_fact(spark, raw)
+    got = operations.upsert_accident_revisions(spark, raw, root, None, T0).collect()
+    assert_same_rows(got, want)
+
+
+def _without(spark, raw, files):
+    """The tables as if some files had never arrived."""
+    from crashlake.operators.dedup import latest_by_key
+
+    zone = lake.RawZone.read(spark, raw)
+    records = zone.records.where(~F.col("source_file").isin(files))
+    fact = lake.fact_from_view(lake.accident_view(latest_by_key(records, ["id"], "landed_at"), lake.cities_from_census(zone.census)))
+    return fact.collect(), lake.weather_from_records(records).collect()
+
+
+def test_withdrawn_files_leave_no_trace(spark, work, monkeypatch):
+    fair, snow = ({"weather_condition": c, "wind_direction": "N", "airport_code": "K1"} for c in ("Fair", "Snow"))
+    here = {"city": "Ashdale", "state": "CA"}
+    rows = [
+        accident(id="A-1", start_time="2018-11-05 08:00:00", severity="2", source_file="a", landed_at=_landed(2019, 1), **here, **fair),
+        accident(id="A-1", start_time="2018-12-05 08:00:00", severity="3", source_file="b", landed_at=_landed(2019, 2), **here, **fair),
+        accident(id="A-1", start_time="2018-12-05 08:00:00", severity="4", source_file="c", landed_at=_landed(2019, 3), **here, **snow),
+        accident(id="A-2", start_time="2018-10-05 08:00:00", source_file="c", landed_at=_landed(2019, 3), **here, **fair),
+        accident(id="A-3", start_time="2018-09-05 08:00:00", source_file="a", landed_at=_landed(2019, 1), **here, **fair),
+        accident(id="A-4", start_time="2018-08-05 08:00:00", source_file="b", landed_at=_landed(2019, 2), **here, **fair),
+        accident(id="A-4", start_time="2018-08-05 08:00:00", city="Nowhere", state="CA", source_file="c", landed_at=_landed(2019, 3), **fair),
+        accident(id="A-3", start_time="2018-09-05 08:00:00", source_file="c", landed_at=_landed(2018, 1), **here, **fair),
+    ]
+    raw = write_raw_zone(spark, f"{work}/raw", rows, [census("Ashdale", "CA")])
+    root = f"{work}/lake"
+    operations.refresh_lake(spark, raw, lake_root=root)
+    operations.upsert_accident_revisions(spark, raw, root)
+    untouched = _files(root, "year=2018/month=9")
+
+    real = operations.publish_weather
+
+    def stops(*args):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(operations, "publish_weather", stops)
+    with pytest.raises(RuntimeError):
+        operations.withdraw_landed_file(spark, raw, root, "c")
+    monkeypatch.setattr(operations, "publish_weather", real)
+    for files in (["c"], ["c", "c"], ["c", "b"], ["c", "b", "unknown"]):
+        fact, weather = _without(spark, raw, files)
+        assert_same_rows(operations.withdraw_landed_file(spark, raw, root, files[-1]).collect(), fact)
+        assert_same_rows(lake.read_weather(spark, root).collect(), weather)
+    assert {r.accident_id: r.severity for r in fact} == {"A-1": "2", "A-3": None}
+    assert _files(root, "year=2018/month=9") == untouched

@@ -43,6 +43,7 @@ CASES = [
     (analytics.weather_key_null_share, analytics.WEATHER_KEY_NULL_SHARE_SQL),
     (nearby.secondary_accidents, nearby.SECONDARY_ACCIDENTS_SQL),
     (nearby.repair_missing_weather, nearby.REPAIR_MISSING_WEATHER_SQL),
+    (nearby.peak_active_accidents, nearby.PEAK_ACTIVE_ACCIDENTS_SQL),
     (exports.accident_version_history, exports.ACCIDENT_VERSION_HISTORY_SQL),
     (exports.export_lake_for_warehouse, exports.EXPORT_LAKE_FOR_WAREHOUSE_SQL),
     (audits.check_fact_keys, audits.CHECK_FACT_KEYS_SQL),

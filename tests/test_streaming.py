@@ -126,3 +126,17 @@ def test_fact_merge_mode_is_exact_and_compactable(spark, work):
     assert weather == {("Fair", "K1"), ("Snow", "K9"), (None, None), ("Rain", "K1")}
     compacted = operations.compact_fact_partitions(spark, root, max_files=0).collect()
     assert sum(r.rows for r in compacted) == len(want)
+
+
+def test_dashboard_counts_follow_revisions(spark, work):
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    late = accident(id="A-1", start_time="2019-02-01 08:00:00", state="CA", severity="1", landed_at=_t(1, 1))
+    for n, (rows, want) in enumerate([
+        (BATCH_1, {("CA", 2019, 2, 2): 1, ("CA", 2019, 2, 3): 1, ("CA", None, None, 9): 1}),
+        (BATCH_2, {("CA", 2019, 2, 4): 1, ("CA", 2019, 2, 3): 1, ("CA", None, None, 9): 1, ("CA", 2019, 2, 2): 1, ("CA", 2019, 1, 1): 1}),
+        ([late, *BATCH_1], None),  # older versions and repeats change nothing
+    ]):
+        _land(spark, landing, n, rows)
+        got = {tuple(r)[:4]: r.accidents for r in jobs.stream_dashboard_counts(spark, f"{landing}/*", out, ckpt).collect()}
+        last = want = want or last
+        assert got == want
