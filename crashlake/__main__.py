@@ -63,6 +63,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         analytics.wet_vs_dry_severity,
         analytics.visibility_band_severity,
         analytics.airport_accident_profile,
+        analytics.weather_by_airport_month,
+        analytics.accident_rate_by_demographics,
         analytics.clearance_duration_by_severity,
         analytics.lane_blocked_share_by_state,
         analytics.daily_state_counts_filled,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.parsing import parse_number
+from crashlake.operators.joins import match_keys
 from crashlake.operators.series import fill_daily_gaps, longest_streaks, rolling_day_sum
 from crashlake.plans.accident_lake import (
     STAR_SCHEMA_SQL,
@@ -307,6 +308,46 @@ def airport_accident_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def weather_by_airport_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly accidents per weather station, by the date of the accident."""
+    view = Star.build(spark, raw_dir).view.where(F.col("airport_code").isNotNull() & F.col("year").isNotNull())
+    return view.groupBy("airport_code", "year", "month").agg(F.count(F.lit(1)).alias("accidents"))
+
+
+def rank_correlations(rows: DataFrame, outcome: str, traits: list[str]) -> DataFrame:
+    """Spearman's correlation of ``outcome`` with each trait, over the rows that
+    have both: ``trait``, ``rows`` and ``rank_correlation`` (null if one side has
+    fewer than two different values).
+
+    Each trait is ranked in one task, so rows are to be entities of a bounded
+    dimension, such as cities.
+    """
+    pairs = rows.where(F.col(outcome).isNotNull()).select(
+        F.col(outcome).alias("outcome"),
+        F.explode(F.array(*(F.struct(F.lit(t).alias("trait"), F.col(t).cast("double").alias("value")) for t in traits))).alias("t"),
+    ).select("outcome", "t.*").withColumn("known", F.col("value").isNotNull())
+
+    def mean_rank(column: str) -> F.Column:
+        among = Window.partitionBy("trait", "known")
+        ties = F.count(F.lit(1)).over(Window.partitionBy("trait", "known", column))
+        return F.when(F.col("known"), F.rank().over(among.orderBy(column)) + (ties - 1) / 2.0)
+
+    ranked = pairs.select("trait", "value", mean_rank("outcome").alias("a"), mean_rank("value").alias("b"))
+    return ranked.groupBy("trait").agg(
+        F.count("value").alias("rows"),
+        F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("rank_correlation"))
+
+
+def accident_rate_by_demographics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which traits of a city's population go with a high accident rate."""
+    rates = accidents_per_100k_by_city(spark, raw_dir).select("city_name", "state_code", "per_100k")
+    measures = ["total_population", "median_age", "average_household_size", "number_of_veterans"]
+    figures = census_fields(RawZone.read(spark, raw_dir).census).groupBy("city", "state_code").agg(*(F.max(c).alias(c) for c in measures))
+    figures = figures.withColumn("veterans_share", F.try_divide("number_of_veterans", "total_population"))
+    same_city = match_keys(rates, figures, [("city_name", "city"), ("state_code", "state_code")], null_safe=True)
+    return rank_correlations(rates.join(figures, same_city), "per_100k", [*measures[:3], "veterans_share"]).withColumnRenamed("rows", "cities")
+
+
 def clearance_duration_by_severity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean, median and longest minutes of traffic impact per severity.
 
@@ -579,6 +620,31 @@ SELECT airport_code, count(*) AS accidents, count(DISTINCT weather_condition) AS
 FROM view WHERE airport_code IS NOT NULL GROUP BY airport_code
 """
 
+WEATHER_BY_AIRPORT_MONTH_SQL = STAR_SCHEMA_SQL + """
+SELECT airport_code, year, month, count(*) AS accidents
+FROM view WHERE airport_code IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+"""
+
+ACCIDENT_RATE_BY_DEMOGRAPHICS_SQL = f"""
+WITH rates AS ({ACCIDENTS_PER_100K_BY_CITY_SQL}),
+figures AS (
+    SELECT fields.city AS city, fields.state_code AS code, max(fields.total_population) AS total_population, max(fields.median_age) AS median_age,
+           max(fields.average_household_size) AS average_household_size,
+           max(fields.number_of_veterans) / max(fields.total_population) AS veterans_share
+    FROM census_records GROUP BY ALL),
+pairs AS (
+    SELECT per_100k, unnest(['total_population', 'median_age', 'average_household_size', 'veterans_share']) AS trait,
+           unnest([total_population::DOUBLE, median_age, average_household_size, veterans_share]) AS value
+    FROM rates JOIN figures ON city_name IS NOT DISTINCT FROM city AND state_code IS NOT DISTINCT FROM code WHERE per_100k IS NOT NULL),
+ranked AS (
+    SELECT p.trait, (SELECT count(*) FILTER (q.per_100k < p.per_100k) + count(*) FILTER (q.per_100k = p.per_100k) / 2.0
+                     FROM pairs q WHERE q.trait = p.trait AND q.value IS NOT NULL) AS a,
+           (SELECT count(*) FILTER (q.value < p.value) + count(*) FILTER (q.value = p.value) / 2.0 FROM pairs q WHERE q.trait = p.trait) AS b
+    FROM pairs p WHERE p.value IS NOT NULL)
+SELECT trait, count(*) AS cities, CASE WHEN count(DISTINCT a) > 1 AND count(DISTINCT b) > 1 THEN corr(a, b) END AS rank_correlation
+FROM ranked GROUP BY trait
+"""
+
 CLEARANCE_DURATION_BY_SEVERITY_SQL = STAR_SCHEMA_SQL + """
 , d AS (SELECT sev, (epoch_us(end_datetime) - epoch_us(datetime)) / 60000000.0 AS minutes
         FROM view WHERE datetime IS NOT NULL AND end_datetime IS NOT NULL AND end_datetime >= datetime)

@@ -36,6 +36,8 @@ CASES = [
     (analytics.wet_vs_dry_severity, analytics.WET_VS_DRY_SEVERITY_SQL),
     (analytics.visibility_band_severity, analytics.VISIBILITY_BAND_SEVERITY_SQL),
     (analytics.airport_accident_profile, analytics.AIRPORT_ACCIDENT_PROFILE_SQL),
+    (analytics.weather_by_airport_month, analytics.WEATHER_BY_AIRPORT_MONTH_SQL),
+    (analytics.accident_rate_by_demographics, analytics.ACCIDENT_RATE_BY_DEMOGRAPHICS_SQL),
     (analytics.clearance_duration_by_severity, analytics.CLEARANCE_DURATION_BY_SEVERITY_SQL),
     (analytics.lane_blocked_share_by_state, analytics.LANE_BLOCKED_SHARE_BY_STATE_SQL),
     (analytics.daily_state_counts_filled, analytics.DAILY_STATE_COUNTS_FILLED_SQL),
