@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlake.plans import accident_lake, analytics, audits, exports, landing, models, nearby, operations
+from crashlake.plans import accident_lake, analytics, audits, exports, landing, models, nearby, operations, patterns
 from crashlake.session import build_session
 
 # Jobs that take (spark, raw_dir, ...), or (spark, lake_root, ...) if they only
@@ -78,7 +78,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         nearby.repair_missing_weather,
         nearby.peak_active_accidents,
         exports.accident_version_history,
+        nearby.recover_unmatched_accidents,
         exports.export_lake_for_warehouse,
+        exports.export_lake_changes,
+        patterns.landing_drift_report,
+        patterns.severe_accident_patterns,
         audits.check_fact_keys,
         audits.unreferenced_weather_conditions,
         audits.unmatched_accidents,

@@ -81,9 +81,13 @@ def lookup_optional(
     pairs: Sequence[tuple[str, str]],
     carry: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    dim_bound: DataFrame | None = None,
 ) -> DataFrame:
-    """Left lookup: every fact row stays; unmatched rows carry NULLs."""
-    keyed = bounded_broadcast(_keyed_dimension(dim, pairs, carry), max_broadcast_rows)
+    """Left lookup: every fact row stays; unmatched rows carry NULLs.
+
+    ``dim_bound`` is passed to ``bounded_broadcast``.
+    """
+    keyed = bounded_broadcast(_keyed_dimension(dim, pairs, carry), max_broadcast_rows, dim_bound)
     return fact.join(keyed, on=[f for f, _ in pairs], how="left")
 
 

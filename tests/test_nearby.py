@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from crashlake.plans import exports
 from crashlake.plans.accident_lake import RawZone
-from crashlake.plans.nearby import HOUR, find_secondary, nearest_values
+from crashlake.plans.nearby import HOUR, find_secondary, nearest_places, nearest_values
 from tests.rawzone import edge_zone
 
 MINUTE = HOUR // 60
@@ -62,6 +64,39 @@ def test_nearest_values_of_a_busy_station(spark):
     assert got["KTIE", 60 * MINUTE] == ("Late", None)
 
 
+def test_nearest_places_at_any_distance(spark):
+    """Places lie close together, far off, at a pole and across the date line;
+    two share one position, and most points are the same."""
+    rng = random.Random(8)
+    places = [(40 + rng.uniform(-2, 2), -75 + rng.uniform(-2, 2), f"near-{i}") for i in range(40)]
+    places += [(89.9, 0.0, "pole"), (-10.0, 179.99, "date line"), (-35.0, 20.0, "b"), (-35.0, 20.0, "a"), (None, 1.0, "nowhere")]
+    points = [(40.0, -75.0)] * 500 + [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(150)] + [(-10.0, -179.99), (-35.0, 20.0), (None, 3.0)]
+    got = {(r.lat, r.lng): (r.place, round(r.miles, 6)) for r in nearest_places(
+        spark.createDataFrame(points, "lat double, lng double"), spark.createDataFrame(places, "lat double, lng double, place string")).collect()}
+    want = {p: min((round(miles(p, q[:2]), 6), q[2]) for q in places if q[0] is not None)[::-1] for p in points if p[0] is not None}
+    assert got == want and got[-35.0, 20.0] == ("a", 0)
+
+
+def test_changes_of_all_loads_give_the_export(spark, data_dir, work):
+    raw = f"{data_dir}/sf0.001"
+    changes = exports.export_lake_changes(spark, raw, work).toPandas().sort_values("load_date")
+    assert set(changes.change) >= {"insert", "update"}
+    last = changes.drop_duplicates("accident_id", keep="last").query("change != 'delete'").drop(columns=["load_date", "change"])
+    whole = exports.export_lake_for_warehouse(spark, raw, f"{work}/whole").toPandas()
+    assert last.sort_values("accident_id").astype(str).values.tolist() == whole.sort_values("accident_id")[last.columns].astype(str).values.tolist()
+
+
+def test_repeated_load_replaces_its_own_files(spark, data_dir, work):
+    raw = f"{data_dir}/sf0.001"
+    load = exports.export_lake_changes(spark, raw, work).agg({"load_date": "max"}).first()[0]
+    files = {p: p.stat().st_mtime_ns for p in Path(work).rglob("*.parquet")}
+    before = exports.export_lake_changes(spark, raw, work, load).collect()
+    left = {p for p in files if p.exists() and p.stat().st_mtime_ns == files[p]}
+    assert left == {p for p in files if f"load_date={load}" not in str(p)} and len(left) < len(files)
+    exports.export_lake_changes(spark, raw, work, dt.date(1999, 1, 1))
+    assert sorted(map(str, before)) == sorted(map(str, exports.export_lake_changes(spark, raw, f"{work}/new").collect()))
+
+
 def test_any_past_date_can_be_seen(spark, data_dir):
     records = RawZone.read(spark, f"{data_dir}/sf0.001").records
     history = exports.version_history(records).cache()

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from crashlake.plans import accident_lake, analytics, audits, exports, landing, nearby, operations
+from crashlake.plans import accident_lake, analytics, audits, exports, landing, nearby, operations, patterns
 from tests.conftest import duck_rows
 from tests.helpers import assert_same_rows
 
@@ -48,6 +48,10 @@ CASES = [
     (nearby.peak_active_accidents, nearby.PEAK_ACTIVE_ACCIDENTS_SQL),
     (exports.accident_version_history, exports.ACCIDENT_VERSION_HISTORY_SQL),
     (exports.export_lake_for_warehouse, exports.EXPORT_LAKE_FOR_WAREHOUSE_SQL),
+    (exports.export_lake_changes, exports.EXPORT_LAKE_CHANGES_SQL),
+    (nearby.recover_unmatched_accidents, nearby.RECOVER_UNMATCHED_ACCIDENTS_SQL),
+    (patterns.landing_drift_report, patterns.LANDING_DRIFT_REPORT_SQL),
+    (patterns.severe_accident_patterns, patterns.SEVERE_ACCIDENT_PATTERNS_SQL),
     (audits.check_fact_keys, audits.CHECK_FACT_KEYS_SQL),
     (audits.unreferenced_weather_conditions, audits.UNREFERENCED_WEATHER_CONDITIONS_SQL),
     (audits.unmatched_accidents, audits.UNMATCHED_ACCIDENTS_SQL),
