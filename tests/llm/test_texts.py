@@ -347,6 +347,30 @@ def test_conversation_without_an_id(spark):
     assert chat.reply_paths(chat.conversation_replies(frame)).filter("tree is null").count() == 2
 
 
+def test_chunks_move_with_their_lines():
+    """Chunks of a passage stay the same wherever it stands, and each pair of
+    neighbouring lines lies in one chunk."""
+    passage = "\n".join(f"line {i}\n" * (1 + i % 3) for i in range(300))
+    c = line_dedup.Chunks(pa.array([passage, None, "", "alone", f"before\nit\n\n{passage}\nafter", "two\nlines"]))
+    own = [{c.bytes(a, b) for a, b in zip(c.first, c.last) if c.lines.row[a] == r} for r in range(6)]
+    assert 20 < len(own[0]) < 200 and len(own[0] - own[4]) <= 2 and own[1:4] == [set()] * 3 and own[5] == {b"two\nlines"}
+    inside = np.concatenate([np.arange(a, b) for a, b in zip(c.first, c.last)])
+    assert inside.tolist() == np.flatnonzero(c.lines.row[1:] == c.lines.row[:-1]).tolist()
+
+
+def test_copies_of_a_chunk_are_compared_in_groups(spark, monkeypatch):
+    """Nine equal texts in groups of two, and an input column named as one of
+    the operator's own."""
+    monkeypatch.setattr(line_dedup, "COMPARED", 2)
+    lines = [f"line {i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(lines), i) for i in range(9)] + [(9, "\n".join(f"own {x}" for x in lines), 9)], "doc_id long, text string, _row long")
+    chunks = line_dedup.open_chunks(docs).filter("copy is not null").toPandas()
+    assert set(chunks.parts) == {5} and (~chunks["copy"].astype(bool)).sum() * 9 == len(chunks)
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.columns == docs.columns
+    assert {r._row: len(r.text) for r in got.collect()} == {r.doc_id: len(r.text) if r.doc_id in (0, 9) else 0 for r in docs.collect()}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_dedup.near_duplicates(none).count() == 0
