@@ -1,19 +1,20 @@
 """Benchmark decontamination with a positional inverted index.
 
 The index is partitioned by document: each stored block of documents has the
-posting lists of the words that the benchmark uses.  A phrase is looked up in
-every block by intersecting its words' lists, moved by their place in the
-phrase, from the rarest word on.  No list leaves its block, so frequent words
-and passages that many documents share need no special care.
+posting lists of all its words, so one index answers any number of benchmarks.
+A phrase is looked up in every block by intersecting its words' lists, moved by
+their place in the phrase, from the rarest word on.  No list leaves its block,
+so frequent words and passages that many documents share need no special care.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,19 +22,19 @@ from crashlake.llm.tables import documents, stored, text_bytes
 from crashlake.llm.words import ALNUM, Words, blocks
 
 WINDOW = 13
-#: The benchmark is sent to every task; a larger one is checked part by part.
-BENCHMARK_BYTES = 256 << 20
+#: Phrases are sent to every task; a benchmark with more text is looked up in
+#: parts of about this size.
+PART_BYTES = 2 << 20
 
 
 class Phrases:
-    """All runs of ``n`` words of the benchmark's items, with their items.
+    """All runs of ``n`` words of a part of the benchmark, with their items.
 
-    An item of fewer words is one phrase; one without words has none.
+    An item of fewer words is one phrase; one without words has none.  Items
+    without an id are left out, as no result could name them.
     """
 
     def __init__(self, items: DataFrame, item: str = "item_id", text: str = "text", n: int = WINDOW):
-        if text_bytes(items, text) > BENCHMARK_BYTES:
-            raise ValueError(f"the benchmark has over {BENCHMARK_BYTES} bytes of text: pass it in parts")
         rows = items.select(F.col(item).cast("string"), text).filter(F.col(item).isNotNull()).collect()
         words = Words(pa.array([r[1] for r in rows], pa.string()), ALNUM, lower=True)
         self.terms, codes = np.unique(words.hashes, return_inverse=True)
@@ -48,32 +49,27 @@ class Phrases:
             self.table[i, : len(phrase)] = phrase
 
 
-def build_index(docs: DataFrame, terms: np.ndarray, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Store the postings of some terms (sorted word hashes) in ``docs``.
+def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Store the postings of all words of ``docs``.
 
-    One row per block of documents: their ``keys``, the number of words before
-    each (``first``), and for every term the places it has in the block
-    (``places``, cut at ``lists``).
+    One row per block of documents: a name for the ``block``, the documents'
+    ``keys``, the number of words before each (``first``), the sorted hashes of
+    its different words (``terms``), and for each of them the places it has in
+    the block (``places``, cut at ``lists``).
     """
     schema = T.StructType([
-        T.StructField("keys", T.ArrayType(docs.schema[key].dataType)), T.StructField("first", T.BinaryType()),
-        T.StructField("lists", T.BinaryType()), T.StructField("places", T.BinaryType())])
+        T.StructField("block", T.StringType()), T.StructField("keys", T.ArrayType(docs.schema[key].dataType)),
+        *(T.StructField(c, T.BinaryType()) for c in ("first", "terms", "lists", "places"))])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely = np.zeros(1 << 16, bool)
-        likely[terms & np.uint64(0xFFFF)] = True
         for block in blocks(batches, text):
             words = Words(block[text], ALNUM, lower=True)
-            at = np.flatnonzero(likely[words.hashes & np.uint64(0xFFFF)])
-            code = np.searchsorted(terms, words.hashes[at])
-            code[code == len(terms)] = 0
-            same = terms[code] == words.hashes[at] if len(terms) else np.zeros(len(at), bool)
-            at, code = at[same], code[same]
-            places = at[np.argsort(code, kind="stable")].astype(np.int32)
-            lists = np.concatenate([[0], np.cumsum(np.bincount(code, minlength=len(terms)))]).astype(np.int32)
+            places = np.argsort(words.hashes, kind="stable").astype(np.int32)
+            terms, lists = np.unique(words.hashes[places], return_index=True)
+            arrays = words.first.astype(np.int64), terms, np.append(lists, len(places)).astype(np.int32), places
             keys = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block[key])
             yield pa.RecordBatch.from_arrays(
-                [keys, *(pa.array([x.tobytes()], pa.binary()) for x in (words.first.astype(np.int64), lists, places))], names=schema.names)
+                [pa.array([uuid.uuid4().hex]), keys, *(pa.array([x.tobytes()], pa.binary()) for x in arrays)], names=schema.names)
 
     return stored(docs.select(key, text).mapInArrow(index, schema), "postings")
 
@@ -93,32 +89,30 @@ def find_phrase(phrase: np.ndarray, lists: np.ndarray, places: np.ndarray, slop:
     return begins
 
 
-def find_benchmark(docs: DataFrame, phrases: Phrases, text: str = "text", key: str = "doc_id", slop: int = 0) -> DataFrame:
-    """What each document holds of the benchmark.
-
-    One row per document: its key, ``n_words``, ``spans`` (first word and the
-    one after the last of each stretch that phrases cover) and ``items``.
-    With ``slop`` words may also stand that far from their place.  A null text
-    has no words.
-    """
-    index = build_index(docs, phrases.terms, text, key)
+def find_phrases(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
+    """What each indexed document holds of some phrases: its ``block`` and
+    place ``at`` there, ``key``, ``n_words``, ``spans`` and ``items``."""
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
     schema = T.StructType([
-        T.StructField(key, docs.schema[key].dataType), T.StructField("n_words", T.LongType()),
-        T.StructField("spans", T.ArrayType(span)), T.StructField("items", T.ArrayType(T.StringType()))])
-    table, owners = phrases.table, phrases.items
+        T.StructField("block", T.StringType()), T.StructField("at", T.IntegerType()), T.StructField("key", index.schema["keys"].dataType.elementType),
+        T.StructField("n_words", T.LongType()), T.StructField("spans", T.ArrayType(span)), T.StructField("items", T.ArrayType(T.StringType()))])
+    hashes, table, owners = phrases.terms, phrases.table, phrases.items
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 keys = batch["keys"][i].values
                 first = np.frombuffer(batch["first"][i].as_py(), np.int64)
+                terms = np.frombuffer(batch["terms"][i].as_py(), np.uint64)
                 lists, places = (np.frombuffer(batch[c][i].as_py(), np.int32) for c in ("lists", "places"))
                 edges = np.zeros(first[-1] + 1, np.int32)
                 found: dict[int, set[str]] = {}
-                there = np.append(np.diff(lists) > 0, True)  # the last is for shorter phrases
-                for p in np.flatnonzero(there[table].all(axis=1)):
-                    phrase = table[p][table[p] >= 0]
+                own = np.searchsorted(terms, hashes)  # the phrases' words in this block
+                there = np.append(np.append(terms, np.uint64(0))[own] == hashes, True)  # the last is for shorter phrases
+                there[:-1] &= own < len(terms)
+                left = np.flatnonzero(there[table[:, 0]])
+                for p in left[there[table[left]].all(axis=1)]:
+                    phrase = own[table[p][table[p] >= 0]]
                     begins = find_phrase(phrase, lists, places, slop)
                     row = np.searchsorted(first, begins, side="right") - 1
                     inside = (begins >= 0) & (begins + len(phrase) <= first[np.minimum(row + 1, len(first) - 1)])
@@ -129,19 +123,56 @@ def find_benchmark(docs: DataFrame, phrases: Phrases, text: str = "text", key: s
                 hit = np.cumsum(edges)[:-1] > 0
                 spans: list[list[dict[str, int]]] = [[] for _ in range(len(keys))]
                 for r in found:
-                    own = np.flatnonzero(np.diff(np.concatenate([[0], hit[first[r] : first[r + 1]], [0]])))
-                    spans[r] = [{"start": a, "stop": b} for a, b in own.reshape(-1, 2).tolist()]
+                    ends = np.flatnonzero(np.diff(np.concatenate([[0], hit[first[r] : first[r + 1]], [0]])))
+                    spans[r] = [{"start": a, "stop": b} for a, b in ends.reshape(-1, 2).tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(np.diff(first)), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
+                    [pa.array([batch["block"][i].as_py()] * len(keys), pa.string()), pa.array(np.arange(len(keys), dtype=np.int32)), keys,
+                     pa.array(np.diff(first)), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                      pa.array([sorted(found.get(r, ())) for r in range(len(keys))], pa.list_(pa.string()))], names=schema.names)
 
     return index.mapInArrow(search, schema)
 
 
+def joined_spans(spans: Column) -> Column:
+    """Spans in order, those that overlap or touch as one."""
+    def add(done: Column, s: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["stop"], s["stop"]).alias("stop"))
+        return F.when(last["stop"] >= s["start"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(s)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start:bigint,stop:bigint>>"), add)
+
+
+def find_benchmark(index: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text", slop: int = 0) -> DataFrame:
+    """What each document of an index holds of a benchmark.
+
+    One row per document: its ``key``, ``n_words``, ``spans`` (first word and
+    the one after the last of each stretch that phrases cover) and ``items``.
+    With ``slop`` words may also stand that far from their place.  A null text
+    has no words.  A large benchmark is looked up part by part, so neither the
+    driver nor a task ever holds all of it.
+    """
+    parts = 1 + text_bytes(benchmark, text) // PART_BYTES
+    found = find_phrases(index, Phrases(benchmark if parts == 1 else benchmark.filter(part_of(item, text, parts) == 0), item, text), slop)
+    if parts > 1:
+        found = stored(found, "found")
+        for i in range(1, parts):
+            more = find_phrases(index, Phrases(benchmark.filter(part_of(item, text, parts) == i), item, text), slop)
+            found = found.unionByName(stored(more.filter(F.size("items") > 0), "found"))
+        found = found.groupBy("block", "at").agg(
+            F.any_value("key").alias("key"), F.any_value("n_words").alias("n_words"), joined_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return found.select("key", "n_words", "spans", "items")
+
+
+def part_of(item: str, text: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(item, text), F.lit(parts))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per document the words that the benchmark covers, its items, and
     whether they make up a twentieth of the text or more."""
-    found = find_benchmark(docs, Phrases(benchmark), text, key)
+    found = find_benchmark(build_index(docs, text, key), benchmark).withColumnRenamed("key", key)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return found.withColumn("n_hit", n_hit).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))

@@ -143,6 +143,34 @@ def test_benchmark_phrases(spark, docs, rows):
     assert by_id[102].n_words == 0 and not by_id[102].contaminated
 
 
+def test_one_index_answers_any_benchmark(spark, monkeypatch):
+    """Against a search of every window in every text; the second benchmark is
+    looked up in several parts.  Documents share words, items and keys."""
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices("abcdef", k=rng.choice([0, 3, 20, 300]))) for _ in range(60)] + [None]
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    index = decontamination.build_index(docs.repartition(3))
+    for size in (1 << 20, 300):
+        monkeypatch.setattr(decontamination, "PART_BYTES", size)
+        items = {f"i{k}": " ".join(rng.choices("abcdef", k=rng.choice([0, 4, 5]))) for k in range(40)}
+        items |= {f"long{k}": rng.choice([t for t in texts if t])[k : k + 60].strip() for k in range(30)}
+        want = Counter()
+        for i, t in enumerate(texts):
+            words, hit, names = (t or "").split(), set(), set()
+            for name, own in items.items():
+                own = own.split()
+                for k in range(max(1, len(own) - 12) if own else 0):
+                    window = own[k : k + 13]
+                    for at in range(len(words) - len(window) + 1):
+                        if words[at : at + len(window)] == window:
+                            hit.update(range(at, at + len(window)))
+                            names.add(name)
+            want[i // 2, len(words), tuple(sorted(hit)), tuple(sorted(names))] += 1
+        found = decontamination.find_benchmark(index, spark.createDataFrame([*items.items(), (None, "a b")], "item_id string, text string")).collect()
+        assert Counter((r.key, r.n_words, tuple(w for s in r.spans for w in range(s.start, s.stop)), tuple(r["items"])) for r in found) == want
+        assert found and sum(len(r["items"]) for r in found) > 50
+
+
 def test_phrase_lists_with_slop():
     lists, places = np.array([0, 2, 4]), np.array([1, 9, 2, 12])
     assert decontamination.find_phrase(np.array([0, 1]), lists, places).tolist() == [1]
@@ -376,4 +404,5 @@ def test_empty_table(spark):
     assert near_dedup.near_duplicates(none).count() == 0
     assert substring_dedup.drop_repeated_words(none).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
+    assert decontamination.contamination(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert quality_rules.apply_quality_rules(none).count() == 0
