@@ -47,6 +47,14 @@ def test_secondary_accidents_in_a_busy_place(spark):
     assert got == want and len(want) > 500
 
 
+def test_secondary_accidents_are_never_broadcast(spark):
+    """Each accident takes many rows of the join, more than its size tells."""
+    frame = spark.createDataFrame([("A", 0, HOUR, 40.0, -75.0), ("B", MINUTE, HOUR, 40.0, -75.0)], "id string, start long, until long, lat double, lng double")
+    found = find_secondary(frame)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.id, r.primary_id) for r in found.collect()] == [("B", "A")]
+
+
 def test_nearest_values_of_a_busy_station(spark):
     rng = random.Random(7)
     rows = [("KBUSY" if i % 4 else rng.choice(["KAAA", None]), rng.randrange(40) * 7 * MINUTE if i % 30 else None,
