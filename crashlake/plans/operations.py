@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ from crashlake.operators.quality import (
 from crashlake.plans.accident_lake import (
     FACT_COLUMNS,
     FACT_SCHEMA,
+    LAKE_INPUT_COLUMNS,
     PARTITION_COLUMNS,
     STAR_SCHEMA_SQL,
     VERSIONS_SCHEMA,
@@ -54,6 +56,9 @@ from crashlake.plans.accident_lake import (
 from crashlake.session import job_root
 from crashlake.sources.files import replace_partitions, scan_parquet, write_partitioned
 
+#: What a merge reads of each version of an accident.
+VERSION_COLUMNS = [*LAKE_INPUT_COLUMNS, "landed_at", "source_file"]
+
 LAKE_TABLES = ["cities", "weather_conditions", "accidents"]
 
 # Expected object counts per raw-zone dataset prefix for the monthly landing.
@@ -359,7 +364,9 @@ def merge_latest_versions(
     if _is_applied(spark, lake_root, batch_tag):
         return read_fact(spark, lake_root)
     cities = read_cities(spark, lake_root)
-    latest = latest_by_key(batch, ["id"], "landed_at")
+    # Each step below reads these rows.  They are kept before they meet the notes,
+    # since a write to the notes drops what was read from them.
+    newest = latest = latest_by_key(batch.select(*VERSION_COLUMNS), ["id"], "landed_at").persist(StorageLevel.DISK_ONLY)
     versions = lake_path(lake_root, "accidents/_versions")
     if _path_exists(spark, versions):
         valid = spark.read.schema(VERSIONS_SCHEMA).parquet(versions).where(~_from_files(withdrawn_files(spark, lake_root)))
@@ -369,7 +376,9 @@ def merge_latest_versions(
     # Equal times pass the test above, so a restart merges its batch again.
     note_versions(latest, lake_root)
     new_rows = fact_from_view(accident_view(latest, cities))
-    return _replace_accidents(spark, lake_root, batch_tag, latest.select(F.col("id").alias("accident_id")), new_rows)
+    fact = _replace_accidents(spark, lake_root, batch_tag, latest.select(F.col("id").alias("accident_id")), new_rows)
+    newest.unpersist()
+    return fact
 
 
 def _replace_accidents(spark: SparkSession, lake_root: str, tag: str, ids: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -234,3 +234,27 @@ def test_withdrawn_files_leave_no_trace(spark, work, monkeypatch):
         assert_same_rows(lake.read_weather(spark, root).collect(), weather)
     assert {r.accident_id: r.severity for r in fact} == {"A-1": "2", "A-3": None}
     assert _files(root, "year=2018/month=9") == untouched
+
+
+def _counted(spark, df):
+    """The rows, and how many of them were read so far."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_merge_reads_its_batch_once(spark, work):
+    zone = lake.RawZone.read(spark, _zone(spark, f"{work}/raw"))
+    root = f"{work}/lake"
+    lake.publish_cities(spark, zone.census, root)
+    lake.publish_weather(spark, zone.records, root)
+    lake.publish_fact(spark, zone.records.limit(0), root)
+    batch, seen = _counted(spark, zone.records)
+    got = operations.merge_latest_versions(spark, batch, root, "all").collect()
+    assert sorted(r.accident_id for r in got) == ["A-2", "A-4", "A-5", "A-9"]
+    assert seen.value == zone.records.count()
