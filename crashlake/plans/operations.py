@@ -417,7 +417,7 @@ def withdraw_landed_file(spark: SparkSession, raw_dir: str, lake_root: str, sour
         gone.append(source_file)
         note = spark.createDataFrame([(source_file,)], "source_file string")
         note.coalesce(1).write.mode("append").parquet(lake_path(lake_root, "accidents/_withdrawn"))
-    records = RawZone.read(spark, raw_dir).records
+    records = RawZone.read(spark, raw_dir).records.select(*VERSION_COLUMNS)
     stays = ~_from_files(gone)
     # Ids of the file, with their latest version from elsewhere if the latest
     # of all isn't from there.
@@ -425,11 +425,12 @@ def withdraw_landed_file(spark: SparkSession, raw_dir: str, lake_root: str, sour
     version = F.struct(*(F.col(c) for c in records.columns if c != "id"))
     changed = records.join(own, "id", "left_semi").groupBy("id").agg(
         F.max("landed_at").alias("newest"), F.max_by(version, F.when(stays, F.col("landed_at"))).alias("left"),
-    ).where(F.col("left").isNull() | (F.col("left.landed_at") < F.col("newest")))
+    ).where(F.col("left").isNull() | (F.col("left.landed_at") < F.col("newest"))).persist(StorageLevel.DISK_ONLY)
     back = changed.where(F.col("left").isNotNull()).select("id", "left.*")
     _replace_accidents(
         spark, lake_root, _tag("withdraw", source_tag(source_file)), changed.select(F.col("id").alias("accident_id")),
         fact_from_view(accident_view(back, read_cities(spark, lake_root))))
+    changed.unpersist()
     publish_weather(spark, records.where(stays), lake_root)
     return read_fact(spark, lake_root)
 

@@ -258,3 +258,15 @@ def test_merge_reads_its_batch_once(spark, work):
     got = operations.merge_latest_versions(spark, batch, root, "all").collect()
     assert sorted(r.accident_id for r in got) == ["A-2", "A-4", "A-5", "A-9"]
     assert seen.value == zone.records.count()
+
+
+def test_withdrawal_reads_the_records_once_for_each_question(spark, work, monkeypatch):
+    """Which ids the file has, what is left of them, and which weather."""
+    raw, root = _zone(spark, f"{work}/raw"), f"{work}/lake"
+    lake.publish_lake(spark, lake.RawZone.read(spark, raw), root)
+    zone = lake.RawZone.read(spark, raw)
+    rows, name = zone.records.count(), zone.records.first().source_file
+    zone.records, seen = _counted(spark, zone.records)
+    monkeypatch.setattr(lake.RawZone, "read", lambda *_: zone)
+    operations.withdraw_landed_file(spark, raw, root, name)
+    assert seen.value == 3 * rows
