@@ -32,7 +32,8 @@ def version_history(records: DataFrame) -> DataFrame:
     """
     compared = sorted(set(ACCIDENT_RECORD_COLUMNS) - {"id", "source_file", "landed_at"})
     order = Window.partitionBy("id").orderBy("landed_at")
-    versions = records.dropDuplicates(["id", "landed_at"]).withColumns({
+    # Rows meet by id, so repeats and versions need only one shuffle.
+    versions = records.repartition("id").dropDuplicates(["id", "landed_at"]).withColumns({
         "version": F.row_number().over(order), "valid_to": F.lead("landed_at").over(order), "_before": F.lag(F.struct(*compared)).over(order)})
     changed = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in compared)))
     return versions.withColumns({

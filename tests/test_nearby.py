@@ -107,7 +107,9 @@ def test_repeated_load_replaces_its_own_files(spark, data_dir, work):
 
 def test_any_past_date_can_be_seen(spark, data_dir):
     records = RawZone.read(spark, f"{data_dir}/sf0.001").records
-    history = exports.version_history(records).cache()
+    history = exports.version_history(records)
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    history = history.cache()
     for at in ("2017-01-01", "2018-06-15 12:00:00", "2030-01-01"):
         then = history.where((F.col("valid_from") <= F.lit(at).cast("timestamp_ntz")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at).cast("timestamp_ntz"))))
         known = records.where(F.col("landed_at") <= F.lit(at).cast("timestamp_ntz")).select("id").distinct().count()
