@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.llm.tables import documents, fold, sample_by_label
+from crashlake.llm.tables import documents, fold
 from crashlake.llm.words import SPACED, LOWER, Words, blocks
 
 #: Letters that a character may stand for, besides itself if it is a letter.
@@ -39,6 +39,9 @@ _LEET = np.array([chr(b) in LEET for b in range(256)])
 _AROUND, _OR_LETTERS = "#%&<>()[]{}\"'`,;:.?", "*$|!"
 #: Decoded words a task remembers before it starts anew.
 CACHE_WORDS = 200_000
+#: A letter after some others tells how words are spelled if it makes at least
+#: this share of all letters, which bounds the model whatever the corpus.
+SPELLED_SHARE = 1e-8
 #: Evidence beyond this adds nothing: one clear insult decides.
 ENOUGH = 6.0
 
@@ -222,7 +225,7 @@ class ToxicityModel:
 
 def _calibrated(weight: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> tuple[float, float]:
     """Logistic regression of the label on the weight, by Newton steps; each
-    class counts by its share of all labelled rows."""
+    row counts by its share, which is larger where it stands for many texts."""
     x = np.stack([np.minimum(weight, ENOUGH), np.ones(len(weight))], axis=1)
     b = np.zeros(2)
     for _ in range(30):
@@ -234,9 +237,9 @@ def _calibrated(weight: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> tu
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
-    sample_size: int = 5000, least_texts: int = 4, least_share: float = 0.005, least_evidence: float = 3.0,
+    least_texts: int = 4, least_share: float = 0.005, least_evidence: float = 3.0,
 ) -> ToxicityModel:
-    """Learn from about ``sample_size`` labelled texts of each class.
+    """Learn from all labelled texts.
 
     A word is evidence when toxic texts have it after at least ``least_texts``
     different words, and ``least_share`` of their number, and its log odds
@@ -244,9 +247,7 @@ def fit_toxicity(
     """
     labels = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).alias("_toxic"))
     counts = {r["_toxic"]: r["count"] for r in labels.groupBy("_toxic").count().collect()}
-    chosen = sample_by_label(labels, "_toxic", "_key", sample_size)
-    # The sample is bounded by its size a class, so its keys can be broadcast.
-    sample = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key").checkpoint()
+    learned = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(labels, "_key").checkpoint()
 
     def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = Counter()
@@ -261,41 +262,50 @@ def fit_toxicity(
         yield pa.RecordBatch.from_pydict({"before": [a for a, _ in seen], "letter": [b for _, b in seen], "n": list(seen.values())},
                                          schema=pa.schema([("before", pa.string()), ("letter", pa.string()), ("n", pa.int64())]))
 
+    pairs = learned.mapInArrow(letters, "before string, letter string, n long").groupBy("before", "letter").agg(F.sum("n").alias("n")).persist()
+    total = pairs.where("before = ''").agg(F.sum("n")).first()[0] or 0
     spelled: dict[str, dict[str, int]] = {}
-    for before, letter, n in sample.mapInArrow(letters, "before string, letter string, n long").groupBy("before", "letter").agg(F.sum("n")).collect():
+    for before, letter, n in pairs.where(F.col("n") >= total * SPELLED_SHARE).collect():
         spelled.setdefault(before, {"": 0})[letter] = n
         spelled[before][""] += n
+    pairs.unpersist()
     characters = CharacterModel(spelled)
 
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, str] = {}
-        for block in blocks(batches, "_text"):
-            found, row = readable_words(block["_text"], characters, cache)
-            toxic = block["_toxic"].to_numpy(zero_copy_only=False)[row].astype(bool)
-            before = np.append(np.uint64(0), found)[:-1]
-            seen = np.unique(np.stack([found, before, toxic.astype(np.uint64)]), axis=1).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in seen], names=["word", "before", "toxic"])
+    def evidence(known: np.ndarray | None = None):
+        """Each word with the word before it, of ``known`` words if given."""
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cache: dict[str, str] = {}
+            for block in blocks(batches, "_text"):
+                found, _ = readable_words(block["_text"], characters, cache)
+                both = np.stack([found, np.append(np.uint64(0), found)[:-1]]).view(np.int64)
+                if known is not None:
+                    both = both[:, np.isin(both[0], known)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(both, axis=1)], names=["word", "before"])
+        return find
 
     # Copies of a text would make all its words look telling, so a word counts
     # once for each word that it follows, however many texts repeat the pair.
-    size = {r["_toxic"]: r["count"] for r in sample.groupBy("_toxic").count().collect()}
-    odds = F.log((F.col("toxic") + 0.5) / (size.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (size.get(0, 0) + 1))
-    words = (
-        sample.mapInArrow(evidence, "word long, before long, toxic long").distinct()
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .withColumn("odds", odds)
-        .filter((F.col("toxic") >= max(least_texts, least_share * size.get(1, 0))) & (F.col("odds") >= least_evidence))
-        .select("word", "odds").toPandas()
-    )
+    # Only words that enough toxic texts have are looked for in clean ones.
+    def counted(label: int, known: np.ndarray | None = None) -> DataFrame:
+        found = learned.filter(F.col("_toxic") == label).mapInArrow(evidence(known), "word long, before long")
+        return found.distinct().groupBy("word").agg(F.count("*").alias("n"))
+
+    size = {r["_toxic"]: r["count"] for r in learned.groupBy("_toxic").count().collect()}
+    words = counted(1).filter(F.col("n") >= max(least_texts, least_share * size.get(1, 0))).toPandas()
+    clean = counted(0, words["word"].to_numpy(np.int64)).toPandas().set_index("word")["n"]
+    words["odds"] = np.log((words["n"] + 0.5) / (size.get(1, 0) + 1)) - np.log((words["word"].map(clean).fillna(0) + 0.5) / (size.get(0, 0) + 1))
+    words = words[words["odds"] >= least_evidence]
     hashes = words["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     model = ToxicityModel(characters, hashes[order], words["odds"].to_numpy(float)[order])
 
-    weights = sample.mapInArrow(_weigher(model, "_text", ("_toxic",)), "_toxic int, weight double").toPandas()
+    # Two words are already enough, so weights take few different values.
+    weights = learned.mapInArrow(_weigher(model, "_text", ("_toxic",)), "_toxic int, weight double").groupBy(
+        "_toxic", F.least("weight", F.lit(ENOUGH)).alias("weight")).count().toPandas()
     if weights["_toxic"].nunique() == 2:
         toxic = weights["_toxic"].to_numpy(float)
         share = np.where(toxic == 1, counts[1] / size[1], counts[0] / size[0]) / sum(counts.values())
-        model.slope, model.offset = _calibrated(weights["weight"].to_numpy(float), toxic, share * len(toxic))
+        model.slope, model.offset = _calibrated(weights["weight"].to_numpy(float), toxic, share * weights["count"].to_numpy(float) * sum(size.values()))
     else:  # nothing to tell apart
         model.slope, model.offset = 0.0, 30.0 if counts.get(1) else -30.0
     return model

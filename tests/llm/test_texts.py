@@ -320,6 +320,13 @@ def test_more_disguises(spark):
     assert (model.score(model.weigh(pa.array(texts), {})) >= 0.3).tolist() == [True] * 5 + [False]
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    """The insult is made up."""
+    docs = spark.range(6600).selectExpr("id as doc_id", "if(id < 6000, 'river', 'mudface') as text")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id >= 6000) as toxic"))
+    assert model.characters.counts["^"] == {"": 6600, "r": 6000, "m": 600}
+
+
 def test_learning_from_empty_texts(spark):
     """Tasks whose labelled texts have no words, and no labelled text at all."""
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["", None, "  ", "a word", "-"])], "doc_id long, text string").repartition(5)
