@@ -256,6 +256,32 @@ def test_packing_round_trip(docs, rows):
     assert len(by_sequence) <= 1.03 * sum(p.length for p in pieces) / 64 + 1
 
 
+def test_network_learns_from_every_text(spark, monkeypatch):
+    class Passages(Exception):
+        pass
+
+    def train(passages, tokenizer):
+        raise Passages(passages)
+
+    monkeypatch.setattr(lm_scoring, "train_attention", train)
+    long = "é\n😀 " * 1500
+    docs = spark.range(13000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "id > 0 AS learned").union(
+        spark.createDataFrame([(13000, long, True), (13001, None, True)], "doc_id long, text string, learned boolean"))
+    with pytest.raises(Passages) as found:
+        lm_scoring.score_texts(docs, "learned", "")
+    got = Counter(r.text for r in found.value.args[0].collect())
+    assert got == Counter([*(f"text {i}" for i in range(1, 13000)), *(long[i : i + 2000] for i in range(0, len(long), 2000)), ""])
+
+
+def test_each_window_is_learned_from(monkeypatch):
+    seen = []
+    monkeypatch.setattr(lm_scoring.AttentionModel, "gradients", lambda w, own, text, target: seen.extend(own.tolist()) or {})
+    for n in (5, 5000):
+        seen.clear()
+        lm_scoring.improve({}, (np.arange(n),) * 3, 10, 0.01, 1)
+        assert set(seen) == set(range(n))
+
+
 def test_base_scores(spark, docs, rows):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     got = {r.doc_id: r for r in lm_scoring.score_texts(docs.withColumn("learned", F.col("doc_id") % 7 != 2), "learned", path).collect()}
