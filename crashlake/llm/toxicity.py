@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlake.llm.tables import documents, fold
-from crashlake.llm.words import SPACED, LOWER, Words, blocks
+from crashlake.llm.words import LOWER, SPACED, Words, blocks, mixed
 
 #: Letters that a character may stand for, besides itself if it is a letter.
 LEET = {
@@ -37,6 +38,8 @@ _LETTER = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 _LEET = np.array([chr(b) in LEET for b in range(256)])
 #: Punctuation around words; the second part may also stand for letters.
 _AROUND, _OR_LETTERS = "#%&<>()[]{}\"'`,;:.?", "*$|!"
+_RUN, _LETTERS = re.compile(r"(.)\1*", re.S), re.compile(r"[^\W\d_]+")
+_OTHER, _GAP = re.compile(r"[^\w@$!|+*.\- ]+"), re.compile(r"[.\-_ ]+")
 #: Decoded words a task remembers before it starts anew.
 CACHE_WORDS = 200_000
 #: A letter after some others tells how words are spelled if it makes at least
@@ -71,11 +74,27 @@ class CharacterModel:
         return known
 
     @staticmethod
-    def contexts(word: str, order: int = 4) -> Iterator[tuple[str, str]]:
-        spelled = "^" + word + "$"
-        for i in range(1, len(spelled)):
-            for n in range(min(i, order) + 1):
-                yield spelled[i - n : i], spelled[i]
+    def contexts(words: list[str], counts: list[int], order: int = 4) -> Iterator[tuple[str, str, int]]:
+        """Each letter of the words, or their end, after each run of up to
+        ``order`` letters before it, and how often that occurs."""
+        spelled = "".join(f"^{w}$" for w in words)
+        size = np.array([len(w) + 2 for w in words], np.int64)
+        place = np.arange(len(spelled)) - np.repeat(np.cumsum(size) - size, size)
+        letter = np.frombuffer(spelled.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        weight, key = np.repeat(np.array(counts, np.int64), size), letter.copy()
+        for n in range(order + 1):
+            if n:  # the letter before those of the key joins it
+                key[n:] = mixed(key[n:]) + letter[:-n]
+            at = np.flatnonzero(place >= max(n, 1))
+            _, one, which = np.unique(key[at], return_index=True, return_inverse=True)
+            for i, k in zip(at[one].tolist(), np.bincount(which, weight[at]).astype(np.int64).tolist()):
+                yield spelled[i - n : i], spelled[i], k
+
+
+@lru_cache(maxsize=1 << 16)
+def _letters(c: str) -> tuple[str, ...]:
+    """The letters a character may stand for; none if it only fills a gap."""
+    return tuple(LEET.get(c, "" if c in GAPS or not c.isalpha() else c))
 
 
 def restore(word: str, model: CharacterModel, breaks: bool = False) -> str:
@@ -84,7 +103,7 @@ def restore(word: str, model: CharacterModel, breaks: bool = False) -> str:
     With ``breaks`` words may end at gaps; a space then parts them.
     """
     paths: dict[str, tuple[float, tuple | None]] = {"^": (0.0, None)}
-    for run in re.finditer(r"(.)\1*", word, re.S):
+    for run in _RUN.finditer(word):
         c, n = run[1], len(run[0])
         if c in GAPS and breaks:
             # Go on with the same word, or end it here and begin another.
@@ -92,21 +111,31 @@ def restore(word: str, model: CharacterModel, breaks: bool = False) -> str:
             if "^" not in paths:
                 paths["^"] = (cost, (text, " "))
             continue
-        once = tuple(LEET.get(c, "" if c in GAPS or not c.isalpha() else c))
+        once = _letters(c)
         if not once:
             continue
+        if n == len(once) == len(paths) == 1:  # nothing to choose, so nothing to weigh
+            (context, (cost, text)), = paths.items()
+            paths = {(context + once[0])[-model.order :]: (cost, (text, once[0]))}
+            continue
         best: dict[str, tuple[float, tuple | None]] = {}
+        # A run may stand for one letter or a double one.
+        either = once if n == 1 else once + tuple(2 * x for x in once)
         for context, (cost, text) in paths.items():
-            # A run may stand for one letter or a double one.
-            for letters in once if n == 1 else once + tuple(2 * x for x in once):
+            for letters in either:
                 at, total = context, cost
                 for letter in letters:
-                    total += model.cost(at, letter)
+                    known = model.cache.get((at, letter))
+                    total += model.cost(at, letter) if known is None else known
                     at = (at + letter)[-model.order :]
-                if at not in best or total < best[at][0]:
+                other = best.get(at)
+                if other is None or total < other[0]:
                     best[at] = (total, (text, letters))
         paths = best
-    _, text = min(((cost + model.cost(at, "$"), text) for at, (cost, text) in paths.items()), key=lambda p: p[0])
+    if len(paths) > 1:
+        _, text = min(((cost + model.cost(at, "$"), text) for at, (cost, text) in paths.items()), key=lambda p: p[0])
+    else:
+        (_, text), = paths.values()
     spelled = []
     while text:
         text, letters = text
@@ -120,17 +149,18 @@ def readings(word: str, model: CharacterModel) -> str:
     Parts between gaps are read alone, as one word, and as the likeliest mix.
     """
     found: dict[str, None] = {}
+    plain = set(_LETTERS.findall(word))
     for whole in dict.fromkeys((word.strip(_AROUND + _OR_LETTERS), word.strip(_AROUND))):
-        for x in re.split(r"[^\w@$!|+*.\- ]+", whole):
+        for x in _OTHER.split(whole):
             x = x.strip(GAPS)
-            parts = [p for p in re.split(r"[.\-_ ]+", x) if len(p) >= 3]
+            parts = _GAP.split(x)
             for part in dict.fromkeys([*parts, x]):
-                if len(part) >= 3 and any(c.isalpha() for c in part):
+                if len(part) >= 3 and any(map(str.isalpha, part)):
                     found[restore(part, model)] = None
-            if any(c in GAPS for c in x) and any(c.isalpha() for c in x):
+            if len(parts) > 1 and any(map(str.isalpha, x)):
                 found.update(dict.fromkeys(restore(x, model, breaks=True).split()))
     # Words that are there to be read count already.
-    return " ".join(w for w in found if w not in re.findall(r"[^\W\d_]+", word))
+    return " ".join(w for w in found if w not in plain)
 
 
 def _blanked(words: Words) -> np.ndarray:
@@ -247,22 +277,21 @@ def fit_toxicity(
     """
     labels = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).alias("_toxic"))
     counts = {r["_toxic"]: r["count"] for r in labels.groupBy("_toxic").count().collect()}
-    learned = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(labels, "_key").checkpoint()
+    # Labels grow with the texts, so no task gets them all; texts needn't be sorted.
+    learned = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(labels.hint("shuffle_hash"), "_key").checkpoint()
 
-    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = Counter()
         for block in blocks(batches, "_text"):
-            for t in block["_text"].to_pylist():
-                for w in re.findall(r"[^\W\d_]+", (t or "").lower()):
-                    n[w] += 1
-        seen = Counter()
-        for w, k in n.items():
-            for pair in CharacterModel.contexts(w):
-                seen[pair] += k
-        yield pa.RecordBatch.from_pydict({"before": [a for a, _ in seen], "letter": [b for _, b in seen], "n": list(seen.values())},
-                                         schema=pa.schema([("before", pa.string()), ("letter", pa.string()), ("n", pa.int64())]))
-
-    pairs = learned.mapInArrow(letters, "before string, letter string, n long").groupBy("before", "letter").agg(F.sum("n").alias("n")).persist()
+            words = Words(block["_text"], SPACED, lower=True)
+            _, one, counts = np.unique(words.hashes, return_index=True, return_counts=True)
+            for w, k in zip(words.strings(one), counts.tolist()):
+                for part in _LETTERS.findall(w.decode("utf-8", "replace").lower()):
+                    n[part] += k
+        found = list(zip(*CharacterModel.contexts(list(n), list(n.values())))) or [[], [], []]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(found, (pa.string(), pa.string(), pa.int64()))], names=["before", "letter", "n"])
+
+    pairs = learned.mapInArrow(spellings, "before string, letter string, n long").groupBy("before", "letter").agg(F.sum("n").alias("n")).persist()
     total = pairs.where("before = ''").agg(F.sum("n")).first()[0] or 0
     spelled: dict[str, dict[str, int]] = {}
     for before, letter, n in pairs.where(F.col("n") >= total * SPELLED_SHARE).collect():
@@ -280,7 +309,8 @@ def fit_toxicity(
                 both = np.stack([found, np.append(np.uint64(0), found)[:-1]]).view(np.int64)
                 if known is not None:
                     both = both[:, np.isin(both[0], known)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(both, axis=1)], names=["word", "before"])
+                pairs = pa.table(list(both), names=["word", "before"])
+                yield from pairs.group_by(["word", "before"], use_threads=False).aggregate([]).to_batches()
         return find
 
     # Copies of a text would make all its words look telling, so a word counts

@@ -346,6 +346,20 @@ def test_more_disguises(spark):
     assert (model.score(model.weigh(pa.array(texts), {})) >= 0.3).tolist() == [True] * 5 + [False]
 
 
+def test_letters_are_counted_after_those_before_them():
+    """Against every letter of every word, looked at one by one."""
+    words = {"abab": 3, "b": 2, "straße": 1, "слово": 5, "aaaaaaa": 4}
+    expected = Counter()
+    for word, n in words.items():
+        spelled = f"^{word}$"
+        for i in range(1, len(spelled)):
+            for k in range(min(i, 4) + 1):
+                expected[spelled[i - k : i], spelled[i]] += n
+    found = list(toxicity.CharacterModel.contexts(list(words), list(words.values())))
+    assert len(found) == len(expected) and {(a, b): n for a, b, n in found} == expected
+    assert list(toxicity.CharacterModel.contexts([], [])) == []
+
+
 def test_toxicity_is_learned_from_all_labelled_texts(spark):
     """The insult is made up."""
     docs = spark.range(6600).selectExpr("id as doc_id", "if(id < 6000, 'river', 'mudface') as text")
