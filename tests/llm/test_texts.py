@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,8 @@ from crashlake.llm.components import connected_components
 from crashlake.llm import (
     chat, decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, toxicity,
 )
+from crashlake.llm.words import SPACED as SPACED_BYTES
+from crashlake.llm.words import Words, blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -360,6 +363,16 @@ def test_letters_are_counted_after_those_before_them():
     assert list(toxicity.CharacterModel.contexts([], [])) == []
 
 
+def test_words_of_many_texts_take_little_memory():
+    batch = pa.record_batch({"text": ["river stone window garden " * 40] * 8000})
+    tracemalloc.start()
+    for block in blocks(iter([batch])):
+        assert len(Words(block["text"], SPACED_BYTES).hashes) == 160 * len(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_toxicity_is_learned_from_all_labelled_texts(spark):
     """The insult is made up."""
     docs = spark.range(6600).selectExpr("id as doc_id", "if(id < 6000, 'river', 'mudface') as text")
