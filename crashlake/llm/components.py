@@ -15,8 +15,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     of that label, so labels cross a component in about as many rounds as the
     logarithm of its width.  Nothing but a count of changes reaches the driver.
     """
-    both = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
-    both = stored(both.unionByName(both.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct(), "links")
+    # Both directions from one pass, as what makes the links may be costly.
+    ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ((a, b), (b, a))))
+    both = stored(links.select(F.inline(ways)).distinct(), "links")
     labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("component")), "labels")
     while True:
         near = both.join(labels.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("component").alias("near"))

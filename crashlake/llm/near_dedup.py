@@ -185,9 +185,9 @@ def _gathered(links: DataFrame) -> DataFrame:
     """The same groups from fewer links.  Trees link a document to different
     others; it keeps the link to the smallest, which is linked to the rest."""
     others = F.array_sort(F.collect_set(F.least("a", "b")))
-    near = links.groupBy(F.greatest("a", "b").alias("b")).agg(others.alias("near")).withColumn("a", F.get("near", F.lit(0)))
-    rest = near.select("a", F.explode(F.slice("near", 2, 1 << 30)).alias("b"))
-    return near.select("a", "b").unionByName(rest).distinct()
+    near = links.groupBy(F.greatest("a", "b").alias("b")).agg(others.alias("near"))
+    linked = F.concat(F.array("b"), F.slice("near", 2, 1 << 30))
+    return near.select(F.get("near", F.lit(0)).alias("a"), F.explode(linked).alias("b")).distinct()
 
 
 def _parted(similarity: float) -> list[float]:
@@ -253,20 +253,21 @@ def _planted(sets: DataFrame, similarity: float, trees: range) -> DataFrame:
     return nodes.mapInArrow(compare, links)
 
 
-def _confirmed(h: np.ndarray, first: np.ndarray, similarity: float, root: np.ndarray, side: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join all sets with similarity of at least that much.
+def _confirmed(h: np.ndarray, first: np.ndarray, similarity: float, root: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """A number for each set, the same for all that links of at least that
+    similarity join.
 
     Rows of the same ``root`` are joined already.  If there are two sides, only
     links across count.  An index from shingles to sets gives what a set has in
     common with all others at once.
     """
-    n, size = len(first) - 1, np.diff(first)
+    n, size, root = len(first) - 1, np.diff(first), root.copy()
     owner = np.repeat(np.arange(n), size)
     by = np.argsort(h, kind="stable")
     _, start, count = np.unique(h[by], return_index=True, return_counts=True)
     which = np.empty(len(h), np.int64)
     which[by] = np.repeat(np.arange(len(start)), count)
-    owners, out = owner[by], []
+    owners = owner[by]
     for i in range(1, n):
         if (root[:i] == root[i]).all():
             continue
@@ -278,9 +279,8 @@ def _confirmed(h: np.ndarray, first: np.ndarray, similarity: float, root: np.nda
         both = np.bincount(owners[places], minlength=n)[:i]
         near = np.flatnonzero((both > 0) & (both >= similarity * (size[i] + size[:i] - both) - 1e-9) & (root[:i] != root[i]) & ((side[:i] != side[i]) | (side[i] < 0)))
         for j in near[np.unique(root[near], return_index=True)[1]].tolist():
-            out.append((j, i))
             root[root == root[j]] = root[i]
-    return out
+    return root
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -330,10 +330,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
     def confirm(table: pa.Table) -> pa.Table:
         data = table["shingles"].to_pylist()
         first = np.append(0, np.cumsum([len(d) // 8 for d in data]))
-        root = pc.dictionary_encode(table["root"].combine_chunks()).indices.to_numpy().astype(np.int64)
-        found = _confirmed(np.frombuffer(b"".join(data), np.uint64), first, similarity, root, table["side"].to_numpy())
-        nodes = table["node"].combine_chunks()
-        return pa.table({"a": nodes.take(pa.array([a for a, _ in found], pa.int64())), "b": nodes.take(pa.array([b for _, b in found], pa.int64()))})
+        roots = pc.dictionary_encode(table["root"].combine_chunks())
+        own, keys = roots.indices.to_numpy().astype(np.int64), roots.dictionary
+        joined = np.empty(len(keys), np.int64)
+        joined[own] = _confirmed(np.frombuffer(b"".join(data), np.uint64), first, similarity, own, table["side"].to_numpy())
+        # What is joined hangs on its smallest key: labels cross a star at once, a chain only in many rounds.
+        order = pc.sort_indices(keys).to_numpy().astype(np.int64)
+        _, least, which = np.unique(joined[order], return_index=True, return_inverse=True)
+        center = order[least[which]]
+        return pa.table({"a": keys.take(pa.array(center[center != order])), "b": keys.take(pa.array(order[center != order]))})
 
     def confirmed(places: DataFrame) -> DataFrame:
         """Links among the sets that share a component, part and other part."""
@@ -348,8 +353,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
     large = members.filter("parts > 1")
     if not large.isEmpty():
         # Then documents outside the largest set of joined ones against all.
-        links = stored(links, "links")
         roots = connected_components(links).withColumnRenamed("component", "root")
+        links = roots.select(F.col("root").alias("a"), F.col("node").alias("b")).filter("a != b")
         large = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         most = large.groupBy("component", "root").count().groupBy("component").agg(F.max_by("root", F.struct("count", "root")).alias("most"), F.sum("count").alias("sets"), F.max("count").alias("joined"))
         # As many parts of the others as their share of the whole group.

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from crashlake.llm.components import connected_components
 from crashlake.llm import (
-    chat, decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, toxicity,
+    chat, components, decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, toxicity,
 )
 from crashlake.llm.words import SPACED as SPACED_BYTES
 from crashlake.llm.words import Words, blocks
@@ -83,6 +83,18 @@ def test_near_copies_in_a_crowd_are_proposed(spark):
     assert max(Counter(group.values()).values()) < n / 50  # the crowd itself isn't proposed
 
 
+def test_a_chain_of_near_copies_is_joined_in_few_rounds(spark, monkeypatch):
+    """Each text only resembles its neighbours, yet joining them all takes no
+    more steps than a group around one text."""
+    words = [f"w{i}" for i in range(900)]
+    rows = [(i * 37 % 80, " ".join(words[10 * i : 10 * i + 100])) for i in range(80)]
+    stored, written = components.stored, []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component for r in got} == {0}
+    assert written.count("labels") <= 7
+
+
 def test_one_link_for_each_of_many_near_copies(spark):
     """A cloud of near copies is held together by few links, and a document
     that only resembles them stays outside."""
