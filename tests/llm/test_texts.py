@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from crashlake.llm.components import connected_components
 from crashlake.llm import (
-    chat, components, decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, toxicity,
+    chat, components, decontamination, language_id, line_dedup, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, tokens, toxicity,
 )
 from crashlake.llm.words import SPACED as SPACED_BYTES
 from crashlake.llm.words import Words, blocks
@@ -255,6 +255,22 @@ def test_rows_without_their_own_key_are_judged_alone(spark, work):
     assert sorted(r.text for r in corpus_pipeline.drop_contaminated(spark, once, work).collect()) == [texts[0], *texts[2:]]
 
 
+def test_remembered_word_parts_take_little_memory():
+    """Every Python worker of an executor has them, also while it waits."""
+    tracemalloc.start()
+    try:
+        known = tokens._Known()
+        assert tracemalloc.get_traced_memory()[0] < 45e6
+    finally:
+        tracemalloc.stop()
+    keys = np.random.default_rng(1).integers(1, 2**63, 1000, dtype=np.uint64)
+    assert (known.find(keys) == -1).all()
+    entries = known.add(keys, np.full(1000, 2), np.arange(2000, dtype=np.uint32))
+    found = known.find(keys)
+    assert np.isin(found, [-1, *entries]).all() and (found == entries).mean() > 0.99
+    assert known.ids[known.first[entries[7]] : known.first[entries[7] + 1]].tolist() == [14, 15]
+
+
 def test_packing_round_trip(docs, rows):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     plain = Tokenizer.from_file(path)
